@@ -12,3 +12,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few Arrow UDFs of this package are shipped to executors by value, so that
+# Python workers need not have the package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -58,7 +58,8 @@ class Detector:
 
     @property
     def java_pattern(self) -> str:
-        return ("(?i)" if self.ignore_case else "") + to_java(self.pattern)
+        # (?d): only '\n' ends a line for '.', '^' and '$', as in Python and RE2.
+        return "(?d)" + ("(?i)" if self.ignore_case else "") + to_java(self.pattern)
 
     def with_score(self, score: float) -> "Detector":
         return Detector(self.entity, self.pattern, score, self.validator, self.ignore_case)
@@ -211,39 +212,47 @@ def match_count(text: Column, det: Detector) -> Column:
     return F.coalesce(F.size(match_texts(text, det)), F.lit(0))
 
 
+def prefix_sums(values: Column) -> Column:
+    """Inclusive running sums of an integer array in ``ceil(log2(n))`` passes of
+    doubling steps (Hillis-Steele scan): O(n log n) work, no quadratic copying."""
+    n = F.size(values)
+    steps = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(F.greatest(n, F.lit(1)))).cast("int") - 1, F.lit(0)))
+
+    def step(acc: Column, k: Column) -> Column:
+        shift = F.pow(F.lit(2), k).cast("int")
+        return F.transform(acc, lambda x, i: x + F.when(i >= shift, F.element_at(acc, i - shift + 1)).otherwise(F.lit(0)))
+
+    return F.aggregate(steps, values, step)
+
+
 def match_spans(text: Column, det: Detector) -> Column:
-    """Findings of one detector: ``array<struct<entity, start, end, score, match>>``."""
-    pattern = F.lit(det.java_pattern)
-    matches = F.regexp_extract_all(text, pattern, 0)
+    """Findings of one detector: ``array<struct<entity, start, end, score, match>>``.
+
+    The matches come from ``regexp_extract_all`` and the gaps between them from
+    ``split`` on the same pattern; a match ends where the running length of
+    gaps and matches says."""
+    matches = F.regexp_extract_all(text, F.lit(det.java_pattern), 0)
     pieces = F.split(text, det.java_pattern, -1)
     # ``split`` skips a zero-width match at position 0; put its empty gap back.
     gaps = F.when(F.size(pieces) == F.size(matches), F.concat(F.array(F.lit("")), pieces)).otherwise(pieces)
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.greatest(F.size(matches), F.lit(1))).alias("gap"), matches.alias("m"))
-    empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("match", T.StringType())])))
-    start_state = F.struct(F.lit(0).alias("pos"), empty.alias("spans"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        s = acc["pos"] + F.length(pair["gap"])
-        e = s + F.length(pair["m"])
-        span = F.struct(s.alias("start"), e.alias("end"), pair["m"].alias("match"))
-        return F.struct(
-            e.alias("pos"),
-            F.when(F.length(pair["m"]) > 0, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"),
-        )
-
-    spans = F.aggregate(F.filter(pairs, lambda p: p["m"].isNotNull()), start_state, step, lambda acc: acc["spans"])
-    if det.validator is not None:
-        spans = F.filter(spans, lambda s: det.validator(s["match"]))
-    return F.transform(
-        spans,
-        lambda s: F.struct(
+    m = F.size(matches)
+    seg = F.zip_with(F.slice(gaps, 1, F.greatest(m, F.lit(1))), matches, lambda g, x: F.length(g) + F.length(x))
+    ends = prefix_sums(F.filter(seg, lambda v: v.isNotNull()))
+    spans = F.zip_with(
+        ends,
+        matches,
+        lambda e, x: F.struct(
             F.lit(det.entity).alias("entity"),
-            s["start"].alias("start"),
-            s["end"].alias("end"),
+            (e - F.length(x)).cast("int").alias("start"),
+            e.cast("int").alias("end"),
             F.lit(float(det.score)).alias("score"),
-            s["match"].alias("match"),
+            x.alias("match"),
         ),
     )
+    spans = F.filter(spans, lambda sp: F.length(sp["match"]) > 0)
+    if det.validator is not None:
+        spans = F.filter(spans, lambda sp: det.validator(sp["match"]))
+    return F.when(m > 0, spans).otherwise(F.array().cast(T.ArrayType(SPAN_TYPE)))
 
 
 def _dedupe_spans(spans: Column) -> Column:
