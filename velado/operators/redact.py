@@ -73,6 +73,17 @@ def redact_whole_cell(text: Column, detectors: Sequence[Detector], replacement:
 
 
 def redact_columns(df: DataFrame, columns: Sequence[str], detectors: Sequence[Detector]) -> DataFrame:
-    """``df`` with the named text columns redacted in place."""
-    targets = set(columns)
-    return df.select(*[redact_text(df[c], detectors).alias(c) if c in targets else df[c] for c in df.columns])
+    """``df`` with the named text columns redacted in place.
+
+    The spans of each column are computed in one projection and applied in the
+    next, so the detectors run once per value rather than once per use of the
+    span list."""
+    targets = [c for c in df.columns if c in set(columns)]
+    span_cols = {c: f"__spans_{i}" for i, c in enumerate(targets)}
+    staged = df.select("*", *[kept_spans(df[f"`{c}`"], detectors).alias(span_cols[c]) for c in targets])
+    return staged.select(
+        *[
+            apply_redaction(F.col(f"`{c}`"), F.col(span_cols[c])).alias(c) if c in span_cols else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )

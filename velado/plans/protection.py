@@ -13,7 +13,7 @@ from velado.operators import detect as D
 from velado.operators import eav
 from velado.operators.joins import join_row_count, keyed_join
 from velado.operators.protect import anonymize_dataset, apply_policy
-from velado.operators.redact import apply_redaction, kept_spans, redact_text
+from velado.operators.redact import apply_redaction, kept_spans, redact_columns
 from velado.plans.common import DEMO_KEY, table
 from velado.policy import Method, Policy, Recognizer, Rule
 from velado.sources.files import parquet_sink
@@ -124,8 +124,8 @@ def salary_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def redact_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identifiers, e-mails, phones and cards removed from notes."""
-    n = table(spark, base_dir, "case_notes")
-    return n.select("note_id", redact_text(F.col("body"), _redaction_detectors()).alias("body"))
+    n = table(spark, base_dir, "case_notes").select("note_id", "body")
+    return redact_columns(n, ["body"], _redaction_detectors())
 
 
 def redact_whole_cell_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,8 +187,8 @@ def protected_notes_view(spark: SparkSession, base_dir: str) -> DataFrame:
         how="left",
         token_name="holder_token",
     )
-    body = redact_text(F.col("body"), [D.rut_free_text(), D.email()])
-    return joined.select("note_id", "holder_token", "comuna", "created_at", body.alias("body"))
+    view = joined.select("note_id", "holder_token", "comuna", "created_at", "body")
+    return redact_columns(view, ["body"], [D.rut_free_text(), D.email()])
 
 
 # ------------------------------------------------------------ EAV
