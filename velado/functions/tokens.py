@@ -19,8 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_DOMAIN = "global_default"
 
@@ -57,56 +59,47 @@ def salted_hash(col: Column, key: bytes | str, salt: str | Column | None) -> Col
     return keyed_hash(col, key, salt)
 
 
-def _shape_walk(value: Column, digest: Column) -> Column:
+def shape_walk(value: str, digest: str) -> str:
     """Walk ``value`` by code point against ``digest`` with one shared cursor.
 
-    The cursor state is the pair (digits used, letters used) of the digest. A
-    digit request takes the next unused digit of the digest, and the letters
-    before it are lost; a letter request the reverse. The positions of the
-    digest's digits and letters are computed once per value."""
-    digit_pos = F.filter(F.sequence(F.lit(1), F.lit(64)), lambda i: F.substring(digest, i, 1) < F.lit("a"))
-    letter_pos = F.filter(F.sequence(F.lit(1), F.lit(64)), lambda i: F.substring(digest, i, 1) >= F.lit("a"))
-    n_digits = F.size(digit_pos)
-    n_letters = F.size(letter_pos)
-    chars = F.regexp_extract_all(value, F.lit(r"(?s)."), 0)
-    start = F.struct(F.lit(0).alias("nd"), F.lit(0).alias("nl"), F.lit("").alias("out"))
-
-    def step(acc: Column, ch: Column) -> Column:
-        nd, nl, out = acc["nd"], acc["nl"], acc["out"]
-        next_digit = F.element_at(digit_pos, nd + 1)
-        next_letter = F.element_at(letter_pos, nl + 1)
-        def exhausted(filler: str) -> Column:
-            return F.struct(n_digits.alias("nd"), n_letters.alias("nl"), F.concat(out, F.lit(filler)).alias("out"))
-
-        on_digit = F.when(
-            nd < n_digits,
-            F.struct(
-                (nd + 1).alias("nd"),
-                (next_digit - nd - 1).alias("nl"),
-                F.concat(out, F.substring(digest, next_digit, 1)).alias("out"),
-            ),
-        ).otherwise(exhausted("0"))
-        on_letter = F.when(
-            nl < n_letters,
-            F.struct(
-                (next_letter - nl - 1).alias("nd"),
-                (nl + 1).alias("nl"),
-                F.concat(out, F.upper(F.substring(digest, next_letter, 1))).alias("out"),
-            ),
-        ).otherwise(exhausted("X"))
-        keep = F.struct(nd.alias("nd"), nl.alias("nl"), F.concat(out, ch).alias("out"))
-        return (
-            F.when(ch.rlike(r"^\p{Nd}$"), on_digit)
-            .when(ch.rlike(r"^\p{L}$"), on_letter)
-            .otherwise(keep)
-        )
-
-    return F.aggregate(chars, start, step, lambda acc: acc["out"])
+    A Unicode decimal digit takes the next ``0-9`` at or after the cursor, a
+    letter the next ``a-f`` upper-cased, and the cursor moves past the
+    character taken; anything else is kept. When no such character is left,
+    digits get ``0`` and letters ``X``."""
+    out = []
+    cursor = 0
+    n = len(digest)
+    for ch in value:
+        if ch.isdecimal():
+            while cursor < n and not digest[cursor].isdigit():
+                cursor += 1
+            out.append(digest[cursor] if cursor < n else "0")
+        elif ch.isalpha():
+            while cursor < n and digest[cursor].isdigit():
+                cursor += 1
+            out.append(digest[cursor].upper() if cursor < n else "X")
+        else:
+            out.append(ch)
+            continue
+        cursor += 1
+    return "".join(out)
+
+
+@F.pandas_udf(StringType())
+def _shape_walk(values: pd.Series, digests: pd.Series) -> pd.Series:
+    """The cursor walk is sequential within a value, so it runs per value in
+    Arrow batches; the digest itself is computed by Spark's SHA-256."""
+    return pd.Series(
+        [None if v is None or d is None else shape_walk(v, d) for v, d in zip(values, digests)], dtype=object
+    )
 
 
 def shape_token(col: Column, key: bytes | str, tweak: str | Column | None = None) -> Column:
     """``S(col, tweak)``: a one-way token that keeps length, punctuation and the
-    digit-or-letter class of each position. NULL and ``''`` pass through."""
+    digit-or-letter class of each position. NULL and ``''`` pass through.
+
+    Values of ASCII digits only, the common case for identifiers, stay inside
+    Spark's generated code; other values take the batched walk."""
     digest = keyed_hash(col, key, tweak)
     all_digits = F.rpad(F.translate(digest, "abcdef", ""), F.length(col), "0")
     return (
