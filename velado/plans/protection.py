@@ -282,11 +282,14 @@ def token_join_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
         k = {"plain": F.col("holder_id"), "hash": keyed_hash(text, DEMO_KEY), "shape": shape_token(text, DEMO_KEY, "encuestas")}[kind]
         return df.select(k.alias("k"))
 
-    out = None
-    for kind in ("plain", "hash", "shape"):
-        c = join_row_count(keys(m, kind), keys(h, kind), "k").select(F.col("rows").alias(f"{kind}_rows"))
-        out = c if out is None else out.crossJoin(c)
-    return out
+    kinds = ("plain", "hash", "shape")
+    counts = None
+    for kind in kinds:
+        c = join_row_count(keys(m, kind), keys(h, kind), "k").select(F.lit(kind).alias("kind"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts.agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rows"))), F.lit(0)).cast("long").alias(f"{kind}_rows") for kind in kinds]
+    )
 
 
 def domain_separation_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,13 +298,19 @@ def domain_separation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     h = table(spark, base_dir, "account_holders")
     v = h.where(F.col("rut_cliente").isNotNull() & (F.col("rut_cliente") != "")).select("rut_cliente").distinct()
     toks = v.select(keyed_hash(F.col("rut_cliente"), DEMO_KEY, "encuestas").alias("a"), keyed_hash(F.col("rut_cliente"), DEMO_KEY, "cobranza").alias("b"))
-    a = toks.select(F.col("a").alias("t")).distinct()
-    b = toks.select(F.col("b").alias("t")).distinct()
-    shared = a.join(b, "t").agg(F.count(F.lit(1)).alias("shared"))
-    counts = toks.agg(F.count(F.lit(1)).alias("n_values"), F.sum((F.col("a") == F.col("b")).cast("long")).alias("linked"))
-    return counts.crossJoin(shared).select(
-        "n_values", F.col("shared").cast("long").alias("shared"), F.coalesce(F.col("linked"), F.lit(0)).cast("long").alias("linked")
+    per_token = (
+        toks.select(F.inline(F.array(F.struct(F.col("a").alias("t"), F.lit(1).alias("side")), F.struct(F.col("b").alias("t"), F.lit(2).alias("side")))))
+        .groupBy("t")
+        .agg(F.bit_or("side").alias("sides"))
+    )
+    parts = toks.select(
+        F.lit(1).cast("long").alias("n_values"), F.lit(0).cast("long").alias("shared"), (F.col("a") == F.col("b")).cast("long").alias("linked")
+    ).unionByName(
+        per_token.select(
+            F.lit(0).cast("long").alias("n_values"), (F.col("sides") == 3).cast("long").alias("shared"), F.lit(0).cast("long").alias("linked")
+        )
     )
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n_values", "shared", "linked")])
 
 
 def shape_token_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
