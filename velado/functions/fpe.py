@@ -29,10 +29,13 @@ FF1_MIN, FF1_MAX = 6, 36
 FF3_MIN, FF3_MAX = 6, 56
 FF1_ROUNDS, FF3_ROUNDS = 10, 8
 _LOG2_10 = math.log2(10)
-_TWO32 = F.lit(4294967296).cast("decimal(10,0)")
 _ZERO_IV = bytes(16)
 
 
+def _two32() -> Column:
+    return F.lit(4294967296).cast("decimal(10,0)")
+
+
 def in_domain(col: Column, low: int, high: int) -> Column:
     """True for ASCII digit strings of ``low`` to ``high`` characters."""
     return col.rlike(f"^[0-9]{{{low},{high}}}$")
@@ -48,7 +51,7 @@ def _hex_mod(hex_str: Column, words: int, modulus: Column) -> Column:
     acc = F.lit(0).cast("decimal(38,0)")
     for k in range(words):
         w = F.conv(F.substring(hex_str, 8 * k + 1, 8), 16, 10).cast("decimal(10,0)")
-        acc = F.pmod(acc * _TWO32 + w, modulus).cast("decimal(38,0)")
+        acc = F.pmod(acc * _two32() + w, modulus).cast("decimal(38,0)")
     return acc
 
 
