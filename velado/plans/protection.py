@@ -292,6 +292,19 @@ def token_join_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Domain separation stated in SQL over the same distinct RUT texts.
+DOMAIN_SEPARATION_SQL = """
+WITH v AS (
+    SELECT DISTINCT rut_cliente AS v FROM account_holders WHERE rut_cliente IS NOT NULL AND rut_cliente <> ''
+), t AS (
+    SELECT sha256(v || 'fixture-key' || 'encuestas') AS a, sha256(v || 'fixture-key' || 'cobranza') AS b FROM v
+)
+SELECT (SELECT count(*) FROM t) AS n_values,
+       (SELECT count(*) FROM (SELECT a FROM t INTERSECT SELECT b FROM t)) AS shared,
+       (SELECT count(*) FROM t WHERE a = b) AS linked
+"""
+
+
 def domain_separation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether tokens of two domains ever link: counts of distinct values,
     tokens found in both domains, and values whose two tokens agree."""

@@ -21,6 +21,21 @@ GROUP BY c.c_mktsegment
 """
 
 
+# The keyed hash of each holder's e-mail, stated in SQL for comparison.
+KEYED_HASH_SQL = """
+SELECT holder_id,
+       CASE WHEN email = '' THEN '' ELSE sha256(email || 'fixture-key') END AS email_token
+FROM account_holders
+"""
+
+# The keyed hash of each holder's RUT salted with the 'crm' domain, stated in SQL.
+SALTED_HASH_SQL = """
+SELECT holder_id,
+       CASE WHEN rut_cliente = '' THEN '' ELSE sha256(rut_cliente || 'fixture-key' || 'crm') END AS rut_token
+FROM account_holders
+"""
+
+
 def canonical_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact text that tokens of each movement column are computed from."""
     m = table(spark, base_dir, "account_movements")
