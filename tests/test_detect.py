@@ -78,3 +78,23 @@ def test_redaction_replaces_spans_and_keeps_rest(spark):
     assert "ana.perez" not in " ".join(g for g in got if g)
     whole = [r[0] for r in df.select(redact_whole_cell(F.col("t"), dets)).collect()]
     assert whole[0] == "<REDACTED>" and whole[2] == "sin datos" and whole[4] is None
+
+
+def test_dictionary_terms_match_folded_word_runs(spark):
+    from velado.operators.lexicon import find_terms
+
+    # A made-up lexicon and notes; terms repeat across languages and cases.
+    lexicon = spark.createDataFrame(
+        [("Santiago", "LOCATION", "es"), ("santiago", "LOCATION", "en"), ("Banco de Chile", "ORGANIZATION", "es"), ("Ñuñoa", "LOCATION", "es")],
+        "term string, entity string, lang string",
+    )
+    notes = spark.createDataFrame(
+        [(1, "Visitó SANTIAGO y el banco  de chile."), (2, "vive en ñuñoa 🙂 Santiago"), (3, None), (4, "Santiagoo")],
+        "note_id bigint, body string",
+    )
+    got = sorted(tuple(r) for r in find_terms(notes, "body", lexicon, keep=["note_id"]).collect())
+    assert got == [
+        (1, "santiago", "LOCATION", 7, 15),
+        (2, "santiago", "LOCATION", 16, 24),
+        (2, "ñuñoa", "LOCATION", 8, 13),
+    ]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velado.functions import checks
+from velado.functions.columns import bind
 from velado.functions.regex import to_java
 
 Validator = Callable[[Column], Column]
@@ -215,14 +216,18 @@ def match_count(text: Column, det: Detector) -> Column:
 def prefix_sums(values: Column) -> Column:
     """Inclusive running sums of an integer array in ``ceil(log2(n))`` passes of
     doubling steps (Hillis-Steele scan): O(n log n) work, no quadratic copying."""
-    n = F.size(values)
-    steps = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(F.greatest(n, F.lit(1)))).cast("int") - 1, F.lit(0)))
 
-    def step(acc: Column, k: Column) -> Column:
-        shift = F.pow(F.lit(2), k).cast("int")
-        return F.transform(acc, lambda x, i: x + F.when(i >= shift, F.element_at(acc, i - shift + 1)).otherwise(F.lit(0)))
+    def scan(vals: Column) -> Column:
+        n = F.size(vals)
+        steps = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(F.greatest(n, F.lit(1)))).cast("int") - 1, F.lit(0)))
 
-    return F.aggregate(steps, values, step)
+        def step(acc: Column, k: Column) -> Column:
+            shift = F.pow(F.lit(2), k).cast("int")
+            return F.transform(acc, lambda x, i: x + F.when(i >= shift, F.element_at(acc, i - shift + 1)).otherwise(F.lit(0)))
+
+        return F.aggregate(steps, vals, step)
+
+    return bind(values, scan)
 
 
 def match_spans(text: Column, det: Detector) -> Column:
@@ -230,29 +235,36 @@ def match_spans(text: Column, det: Detector) -> Column:
 
     The matches come from ``regexp_extract_all`` and the gaps between them from
     ``split`` on the same pattern; a match ends where the running length of
-    gaps and matches says."""
-    matches = F.regexp_extract_all(text, F.lit(det.java_pattern), 0)
-    pieces = F.split(text, det.java_pattern, -1)
-    # ``split`` skips a zero-width match at position 0; put its empty gap back.
-    gaps = F.when(F.size(pieces) == F.size(matches), F.concat(F.array(F.lit("")), pieces)).otherwise(pieces)
-    m = F.size(matches)
-    seg = F.zip_with(F.slice(gaps, 1, F.greatest(m, F.lit(1))), matches, lambda g, x: F.length(g) + F.length(x))
-    ends = prefix_sums(F.filter(seg, lambda v: v.isNotNull()))
-    spans = F.zip_with(
-        ends,
-        matches,
-        lambda e, x: F.struct(
-            F.lit(det.entity).alias("entity"),
-            (e - F.length(x)).cast("int").alias("start"),
-            e.cast("int").alias("end"),
-            F.lit(float(det.score)).alias("score"),
-            x.alias("match"),
-        ),
+    gaps and matches says. Each regex runs once per text."""
+    found = F.struct(
+        F.regexp_extract_all(text, F.lit(det.java_pattern), 0).alias("matches"),
+        F.split(text, det.java_pattern, -1).alias("pieces"),
     )
-    spans = F.filter(spans, lambda sp: F.length(sp["match"]) > 0)
-    if det.validator is not None:
-        spans = F.filter(spans, lambda sp: det.validator(sp["match"]))
-    return F.when(m > 0, spans).otherwise(F.array().cast(T.ArrayType(SPAN_TYPE)))
+
+    def spans_of(f: Column) -> Column:
+        matches, pieces = f["matches"], f["pieces"]
+        # ``split`` skips a zero-width match at position 0; put its empty gap back.
+        gaps = F.when(F.size(pieces) == F.size(matches), F.concat(F.array(F.lit("")), pieces)).otherwise(pieces)
+        m = F.size(matches)
+        seg = F.zip_with(F.slice(gaps, 1, F.greatest(m, F.lit(1))), matches, lambda g, x: F.length(g) + F.length(x))
+        ends = prefix_sums(F.filter(seg, lambda v: v.isNotNull()))
+        spans = F.zip_with(
+            ends,
+            matches,
+            lambda e, x: F.struct(
+                F.lit(det.entity).alias("entity"),
+                (e - F.length(x)).cast("int").alias("start"),
+                e.cast("int").alias("end"),
+                F.lit(float(det.score)).alias("score"),
+                x.alias("match"),
+            ),
+        )
+        spans = F.filter(spans, lambda sp: F.length(sp["match"]) > 0)
+        if det.validator is not None:
+            spans = F.filter(spans, lambda sp: det.validator(sp["match"]))
+        return F.when(m > 0, spans).otherwise(F.array().cast(T.ArrayType(SPAN_TYPE)))
+
+    return bind(found, spans_of)
 
 
 def _dedupe_spans(spans: Column) -> Column:

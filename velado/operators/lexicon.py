@@ -7,10 +7,11 @@ both are equal after case folding and Unicode NFC normalization; the run's
 offsets are code points in the original text. Language is ignored, so a term
 listed in two languages gives one finding per entity.
 
-Word spans come from a JVM regex; only the normalization of each word (case
-folding and NFC have no Spark built-in) runs in a vectorized Arrow UDF, once
-per word and not once per candidate run. The lexicon is broadcast after its
-size has been checked; a lexicon over the limit is joined by a shuffle.
+Word spans come from a JVM regex. Case folding and NFC have no Spark built-in,
+so folding the words and building their runs is one short pass per text in an
+Arrow-batched UDF. The candidate runs are then joined to the lexicon on their
+key: the lexicon is broadcast after its size has been checked, and a lexicon
+over the limit is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -38,9 +39,36 @@ def fold_text(s: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else fold(v) for v in s.tolist()], dtype=object)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def fold_words(s: pd.Series) -> pd.Series:
-    return pd.Series([None if ws is None else [fold(w) for w in ws] for ws in s.tolist()], dtype=object)
+RUN_TYPE = T.ArrayType(
+    T.StructType([T.StructField("key", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+)
+
+
+def word_runs_of(text: str, starts: list[int], ends: list[int], max_words: int) -> list[dict]:
+    """Every run of 1 to ``max_words`` consecutive words of ``text``, keyed by its
+    folded text (words and the gaps between them), with its code-point span."""
+    folded = [fold(text[s:e]) for s, e in zip(starts, ends)]
+    out = []
+    for i in range(len(folded)):
+        key = folded[i]
+        out.append({"key": key, "start": starts[i], "end": ends[i]})
+        for j in range(i + 1, min(i + max_words, len(folded))):
+            key = key + fold(text[ends[j - 1] : starts[j]]) + folded[j]
+            out.append({"key": key, "start": starts[i], "end": ends[j]})
+    return out
+
+
+@F.pandas_udf(RUN_TYPE)
+def word_runs(texts: pd.Series, starts: pd.Series, ends: pd.Series, max_words: pd.Series) -> pd.Series:
+    """Folding and run building are one short pass per text, so they run
+    together in Arrow batches rather than as interpreted lambdas per run."""
+    return pd.Series(
+        [
+            [] if t is None or s is None else word_runs_of(t, list(s), list(e), int(k))
+            for t, s, e, k in zip(texts, starts, ends, max_words)
+        ],
+        dtype=object,
+    )
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -59,36 +87,6 @@ def prepare_lexicon(lexicon: DataFrame, term_col: str = "term", entity_col: str
     )
 
 
-def _candidates(text: Column, words: Column, folded: Column, max_words: int) -> Column:
-    """All runs of 1 to ``max_words`` consecutive words: ``struct(key, start, end)``."""
-    n = F.size(words)
-    runs = []
-
-    def run_of(k: int):
-        def run(i: Column) -> Column:
-            parts = [F.element_at(folded, i)]
-            for j in range(1, k):
-                prev_end = F.element_at(words, i + j - 1)["end"]
-                cur_start = F.element_at(words, i + j)["start"]
-                gap = F.lower(F.substring(text, prev_end + 1, cur_start - prev_end))
-                parts += [gap, F.element_at(folded, i + j)]
-            return F.struct(
-                F.concat(*parts).alias("key"),
-                F.element_at(words, i)["start"].alias("start"),
-                F.element_at(words, i + k - 1)["end"].alias("end"),
-            )
-
-        return run
-
-    for k in range(1, max_words + 1):
-        run = run_of(k)
-        runs.append(F.when(n >= k, F.transform(F.sequence(F.lit(1), n - k + 1), run)))
-    empty = F.array().cast(T.ArrayType(T.StructType([
-        T.StructField("key", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())
-    ])))
-    return F.concat(*[F.coalesce(r, empty) for r in runs])
-
-
 def find_terms(
     df: DataFrame,
     text_col: str,
@@ -102,9 +100,14 @@ def find_terms(
     ``entity``, ``start`` and ``end``."""
     lex = broadcast_if_small(prepare_lexicon(lexicon, term_col, entity_col))
     text = F.col(text_col)
-    spans = df.where(text.isNotNull()).select(
+    words = df.where(text.isNotNull()).select(
         *keep, text.alias("_text"), match_spans(text, Detector("WORD", WORD_PATTERN, 1.0)).alias("_words")
     )
-    folded = spans.select("*", fold_words(F.transform("_words", lambda w: w["match"])).alias("_folded"))
-    cand = folded.select(*keep, F.inline(_candidates(F.col("_text"), F.col("_words"), F.col("_folded"), max_words)))
+    runs = word_runs(
+        F.col("_text"),
+        F.transform("_words", lambda w: w["start"]),
+        F.transform("_words", lambda w: w["end"]),
+        F.lit(max_words),
+    )
+    cand = words.select(*keep, F.inline(runs))
     return cand.join(lex, "key").select(*keep, F.col("key").alias("term"), "entity", "start", "end")
