@@ -139,29 +139,38 @@ def redact_whole_cell_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def redaction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spans removed per note language and entity; the redacted notes are
-    written to a fresh folder of the checkpoint area."""
+    written to a fresh folder of the checkpoint area.
+
+    The detectors run once: one pass writes the redacted notes together with
+    each note's per-entity span counts to a staging folder. The notes are then
+    copied without that column to their own folder, and the audit aggregates
+    the staged counts, so neither step scans the text again."""
     n = table(spark, base_dir, "case_notes")
     dets = [D.rut_free_text(), D.email(), D.phone()]
-    spans = n.select("*", kept_spans(F.col("body"), dets).alias("_spans"))
-    redacted = spans.select(
-        *[apply_redaction(F.col("body"), F.col("_spans")).alias("body") if c == "body" else F.col(c) for c in n.columns]
-    )
-    parquet_sink(redacted, scratch_dir(spark, "redacted-notes"))
+    spans = F.col("_spans")
 
     def of_entity(e):
-        return F.filter("_spans", lambda s: s["entity"] == e)
+        return F.filter(spans, lambda s: s["entity"] == e)
 
     per_entity = F.transform(
-        F.array_distinct(F.transform("_spans", lambda s: s["entity"])),
+        F.array_distinct(F.transform(spans, lambda s: s["entity"])),
         lambda e: F.struct(
             e.alias("entity"),
             F.size(of_entity(e)).alias("spans"),
             F.aggregate(of_entity(e), F.lit(0).cast("long"), lambda acc, s: acc + (s["end"] - s["start"])).alias("chars"),
         ),
     )
+    staged_dir = scratch_dir(spark, "redaction-staging")
+    staged = n.select("*", kept_spans(F.col("body"), dets).alias("_spans")).select(
+        *[apply_redaction(F.col("body"), spans).alias("body") if c == "body" else F.col(c) for c in n.columns],
+        per_entity.alias("_audit"),
+    )
+    parquet_sink(staged, staged_dir)
+    staged = spark.read.parquet(staged_dir)
+    parquet_sink(staged.drop("_audit"), scratch_dir(spark, "redacted-notes"))
     lang = F.lower(F.trim(F.col("lang")))
     return (
-        spans.select(lang.alias("lang"), F.inline(per_entity))
+        staged.select(lang.alias("lang"), F.inline("_audit"))
         .groupBy("lang", "entity")
         .agg(
             F.sum("spans").cast("long").alias("spans"),
