@@ -46,3 +46,31 @@ def test_apply_policy_keeps_rows_and_columns(spark, base):
     src = spark.read.parquet(f"{base}/attr_values.parquet")
     assert df.columns == src.columns
     assert df.count() == src.count()
+
+
+def test_token_join_inflation_equals_brute_force(spark, base):
+    import hashlib
+
+    import pyarrow.parquet as pq
+
+    from velado.functions.tokens import shape_walk
+
+    key = b"fixture-key"
+
+    def shape(v):
+        return shape_walk(v, hashlib.sha256(v.encode() + key + b"encuestas").hexdigest())
+
+    def hashed(v):
+        return hashlib.sha256(v.encode() + key).hexdigest()
+
+    movements = pq.read_table(f"{base}/account_movements.parquet", columns=["holder_id"]).column(0).to_pylist()
+    holders = pq.read_table(f"{base}/account_holders.parquet", columns=["holder_id"]).column(0).to_pylist()
+
+    def pairs(fn):
+        right = Counter(fn(h) for h in holders if h is not None)
+        return sum(right[fn(m)] for m in movements if m is not None)
+
+    row = protection.token_join_inflation(spark, base).first()
+    assert row["plain_rows"] == pairs(lambda v: v)
+    assert row["hash_rows"] == pairs(lambda v: hashed(str(v)))
+    assert row["shape_rows"] == pairs(lambda v: shape(str(v)))
