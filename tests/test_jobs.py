@@ -74,3 +74,40 @@ def test_token_join_inflation_equals_brute_force(spark, base):
     assert row["plain_rows"] == pairs(lambda v: v)
     assert row["hash_rows"] == pairs(lambda v: hashed(str(v)))
     assert row["shape_rows"] == pairs(lambda v: shape(str(v)))
+
+
+def test_redaction_audit_equals_brute_force(spark, base):
+    import pyarrow.parquet as pq
+    import regex
+
+    from velado.operators import detect as D
+
+    dets = [
+        ("CHILEAN_RUT", D.RUT_FREE_TEXT_PATTERN, lambda m: True),
+        ("EMAIL_ADDRESS", D.EMAIL_PATTERN, lambda m: True),
+        ("PHONE_NUMBER", D.PHONE_PATTERN, lambda m: 8 <= sum(c.isdigit() for c in m) <= 12),
+    ]
+    notes = pq.read_table(f"{base}/case_notes.parquet", columns=["lang", "body"]).to_pylist()
+    want: dict = {}
+    for note in notes:
+        body = note["body"]
+        if body is None:
+            continue
+        found = {
+            (m.start(), m.end(), entity)
+            for entity, pattern, ok in dets
+            for m in regex.finditer(pattern, body)
+            if m.end() > m.start() and ok(m.group(0))
+        }
+        kept, last_end = [], 0
+        for start, end, entity in sorted(found, key=lambda f: (f[0], -(f[1] - f[0]), f[2])):
+            if start >= last_end:
+                kept.append((entity, end - start))
+                last_end = end
+        lang = note["lang"].strip().lower() if note["lang"] is not None else None
+        for entity in {e for e, _ in kept}:
+            spans, notes_n, chars = want.get((lang, entity), (0, 0, 0))
+            of = [n for e, n in kept if e == entity]
+            want[(lang, entity)] = (spans + len(of), notes_n + 1, chars + sum(of))
+    got = {(r["lang"], r["entity"]): (r["spans"], r["notes"], r["chars"]) for r in protection.redaction_audit(spark, base).collect()}
+    assert got == want
