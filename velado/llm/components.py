@@ -1,0 +1,62 @@
+"""Connected components, within one task and over a distributed table of links."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from velado.llm.staging import staged
+
+
+def local_components(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count - 1`` the smallest node reachable over the links ``left[i] - right[i]``."""
+    labels = np.arange(count)
+    while True:
+        lower = labels.copy()
+        np.minimum.at(lower, left, labels[right])
+        np.minimum.at(lower, right, labels[left])
+        lower = lower[lower]
+        if np.array_equal(lower, labels):
+            return labels
+        labels = lower
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest id reachable from each linked id.
+
+    ``links`` has the columns ``a`` and ``b`` (bigint); order, repeats, nulls
+    and links of an id with itself do not matter. Returns ``node`` and
+    ``component`` for every id that has a link and is not itself the smallest
+    of its component; an empty table of links gives an empty result.
+
+    Each pass hangs the neighbours of a node on its smallest neighbour, first
+    the larger ones, then the smaller ones (alternating stars). The number of
+    passes grows with the logarithm of the longest path. Minima are aggregated
+    before the shuffle, so a node with very many links costs no task more than
+    its share.
+    """
+    stars = staged(
+        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct(),
+        "links",
+    )
+    state = None
+    while True:
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            return stars.select("node", F.col("low").alias("component"))
+        state = now
+        minima = (
+            stars.unionByName(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))
+            .groupBy(F.col("node").alias("low"))
+            .agg(F.min("low").alias("lowest"))
+        )
+        large = stars.join(minima, "low").select("node", F.least("low", "lowest").alias("low"))
+        lowest = large.groupBy("node").agg(F.min("low").alias("lowest"))
+        small = (
+            large.join(lowest, "node")
+            .select(F.explode(F.array("node", "low")).alias("node"), F.col("lowest").alias("low"))
+            .where("node <> low")
+            .distinct()
+        )
+        stars = staged(small, "links")
