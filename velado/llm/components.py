@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velado.llm.staging import staged
 
+#: Links that one task takes at once (a few megabytes).
+TASK_LINKS = 200_000
+
 
 def local_components(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``count - 1`` the smallest node reachable over the links ``left[i] - right[i]``."""
@@ -22,7 +28,17 @@ def local_components(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
         labels = lower
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all links of one task."""
+    links = [np.stack([b.column("node").to_numpy(), b.column("low").to_numpy()]) for b in batches]
+    ids, ends = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *links], axis=1), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    roots = local_components(len(ids), left, right)
+    below = roots < np.arange(len(ids))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[below]), pa.array(ids[roots[below]])], names=["node", "component"])
+
+
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Smallest id reachable from each linked id.
 
     ``links`` has the columns ``a`` and ``b`` (bigint); order, repeats, nulls
@@ -30,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` for every id that has a link and is not itself the smallest
     of its component; an empty table of links gives an empty result.
 
-    Each pass hangs the neighbours of a node on its smallest neighbour, first
+    As soon as no more than ``task_links`` links remain, one task finishes them.
+    Until then, each pass hangs the neighbours of a node on its smallest neighbour, first
     the larger ones, then the smaller ones (alternating stars). The number of
     passes grows with the logarithm of the longest path. Minima are aggregated
     before the shuffle, so a node with very many links costs no task more than
@@ -43,7 +60,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        if now[0] <= task_links:
+            return staged(stars.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"), "components")
+        if now == state:
             return stars.select("node", F.col("low").alias("component"))
         state = now
         minima = (

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velado.llm.components import connected_components
+from velado.llm.filters import key_filter, may_hold
 from velado.llm.staging import staged
 from velado.llm.words import Words, hashed_words, mix
 
@@ -97,20 +98,16 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             )
 
 
-def _set_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _set_batches(batches: Iterator[pa.RecordBatch], length: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(pa.array(may_hold(wanted, batch.column("id").to_numpy())))
         for words in hashed_words(batch.column("text"), fold_case=True):
             count = len(words.bounds) - 1
             hashes, owner = _distinct_shingles(words, length)
             bounds = np.searchsorted(owner, np.arange(count + 1))
             sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").slice(words.first, count),
-                    batch.column("grp").slice(words.first, count),
-                    pa.array(sets, pa.binary()),
-                ],
-                names=["id", "grp", "shingles"],
+                [batch.column("id").slice(words.first, count), pa.array(sets, pa.binary())], names=["id", "shingles"]
             )
 
 
@@ -191,15 +188,12 @@ def near_duplicates(
     buckets = rows.groupBy("bucket").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(rows.join(buckets, "bucket").select("a", F.col("first").alias("b")))
     members = groups.select(F.col("node").alias("id"), F.col("component").alias("grp"))
-    members = members.unionByName(members.select(F.col("grp").alias("id"), "grp").distinct())
-
-    full = staged(
-        texts.join(members, "id")
-        .select("id", "grp", "text")
-        .mapInArrow(lambda batches: _set_batches(batches, shingle_words), "id bigint, grp bigint, shingles binary")
-        .dropDuplicates(["id"]),
-        "shingle-sets",
+    members = staged(members.unionByName(members.select(F.col("grp").alias("id"), "grp").distinct()), "members")
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(members, F.col("id")))
+    sets_of = texts.where("id is not null").mapInArrow(
+        lambda batches: _set_batches(batches, shingle_words, wanted.value), "id bigint, shingles binary"
     )
+    full = staged(sets_of.join(members, "id").dropDuplicates(["id"]).select("id", "grp", "shingles"), "shingle-sets")
     size = (F.octet_length("shingles") / 8).cast("bigint")
     leaders = full.where("id = grp").select("grp", F.col("shingles").alias("lead"))
     total = size + (F.octet_length("lead") / 8).cast("bigint")

@@ -23,12 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velado.llm.filters import key_filter, may_hold
 from velado.llm.staging import staged
 from velado.llm.words import Words, hashed_words, run_hashes
 
-#: Bits of the filter that carries repeated runs to the next level (16 MB).
-FILTER_BITS = 1 << 27
-
 Levels = list[tuple[int, np.ndarray]]
 
 
@@ -56,8 +54,7 @@ def _open_windows(words: Words, window: int, levels: Levels) -> np.ndarray:
     for length, bits in levels:
         if len(starts):
             place, hashes = _chosen(words, window, length, starts)
-            key = hashes[place] % np.uint64(FILTER_BITS)
-            starts = starts[(bits[key >> np.uint64(3)] >> (key & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            starts = starts[may_hold(bits, hashes[place])]
     return starts
 
 
@@ -106,23 +103,6 @@ def _ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray, hashes: np.
     return pa.RecordBatch.from_arrays(columns, names=["id", "start", "stop", "hash"])
 
 
-def _filter_of(runs: DataFrame) -> np.ndarray | None:
-    """Bits set for every repeated run, as bytes; None if no run repeats."""
-    key = F.pmod("run", F.lit(FILTER_BITS)) + 1  # Spark counts bits from 1
-    maps = (
-        runs.groupBy("run")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .groupBy(F.bitmap_bucket_number(key).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits"))
-    )
-    bits = None
-    for row in maps.select((F.col("bucket") - 1).alias("at"), "bits").toLocalIterator():
-        bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8) if bits is None else bits
-        bits[row["at"] * 4096 : row["at"] * 4096 + 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits
-
-
 def repeated_ranges(texts: DataFrame, window: int, first_length: int) -> DataFrame:
     """Word ranges of ``texts`` (``id``, ``text``) that an earlier window repeats: ``id``, ``ranges``."""
     spark = texts.sparkSession
@@ -133,8 +113,9 @@ def repeated_ranges(texts: DataFrame, window: int, first_length: int) -> DataFra
         def runs(batches: Iterator[pa.RecordBatch], length: int = length, levels: tuple = tuple(carried)) -> Iterator:
             return _run_batches(batches, window, length, [(n, x.value) for n, x in levels])
 
-        bits = _filter_of(texts.mapInArrow(runs, "run bigint, n bigint"))
-        if bits is None:
+        counted = texts.mapInArrow(runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+        bits = key_filter(counted.where("n > 1"), F.col("run"))
+        if not bits.any():
             return spark.createDataFrame([], "id bigint, ranges array<struct<start:int,stop:int>>")
         carried.append((length, spark.sparkContext.broadcast(bits)))
         length *= 2
