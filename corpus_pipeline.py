@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velado.llm import benchmark_leaks, byte_bpe, toxicity
-from velado.llm.jobs import SPLIT_PATTERN
 from velado.llm.near_duplicates import near_duplicates
 from velado.llm.repeats import remove_repeats
 from velado.llm.staging import staged
@@ -49,7 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document: ``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), byte_bpe.vocabulary(spark, path, SPLIT_PATTERN)).alias("ids"))
+    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), byte_bpe.vocabulary(spark, path)).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 
 

@@ -20,8 +20,6 @@ from velado.llm.shards import pack_shards
 from velado.llm.similar_vectors import similar_vectors
 from velado.llm.token_counts import token_count
 
-#: How the byte-level vocabularies split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARDS = 40
 TOKEN_LIMIT = 2_048
 
@@ -116,7 +114,7 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document with a multilingual byte-level BPE vocabulary, decode it again, and digest both."""
-    shared = byte_bpe.vocabulary(spark, _tokenizer_file("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN)
+    shared = byte_bpe.vocabulary(spark, _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), shared).alias("ids"))
     return encoded.select(
         "doc_id",

@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from velado.llm.filters import key_filter, may_hold
 from velado.llm.staging import staged
@@ -87,7 +88,9 @@ def _window_batches(batches: Iterator[pa.RecordBatch], window: int, levels: Leve
         new[1:] = hashes[1:] != hashes[:-1]
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         later = (docs != docs[first]) | (starts != starts[first])
-        yield _ranges(docs[new], starts[new], starts[new] + window, hashes[new].view(np.int64))
+        place = np.flatnonzero(new)
+        place = place[np.lexsort((starts[place], docs[place]))]  # in order of the texts columns compress well
+        yield _ranges(docs[place], starts[place], starts[place] + window, hashes[place].view(np.int64))
         docs, starts = docs[later], starts[later]
         order = np.lexsort((starts, docs))
         docs, starts = docs[order], starts[order]
@@ -124,17 +127,17 @@ def repeated_ranges(texts: DataFrame, window: int, first_length: int) -> DataFra
         return _window_batches(batches, window, [(n, x.value) for n, x in carried])
 
     found = staged(texts.mapInArrow(windows, "id bigint, start int, stop int, hash bigint"), "windows")
-    firsts = (
+    # A hash comes once from each Arrow batch, so even that of a very common passage has few rows.
+    ordered = Window.partitionBy("hash").orderBy("id", "start")
+    across = (
         found.where("hash is not null")
-        .groupBy("hash")
-        .agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("hash", "first")
+        .select("id", "start", "hash")
+        .withColumn("first", F.first(F.struct("id", "start")).over(ordered))
+        .where(F.struct("id", "start") != F.col("first"))
+        .select("id", "start", (F.col("start") + window).alias("stop"))
     )
-    across = found.join(firsts, "hash").where(F.struct("id", "start") != F.col("first"))
     return (
-        across.select("id", "start", "stop")
-        .unionByName(found.where("hash is null").select("id", "start", "stop"))
+        across.unionByName(found.where("hash is null").select("id", "start", "stop"))
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     )
@@ -174,9 +177,16 @@ def remove_repeats(
     """
     text = F.col(f"`{text_column}`")
     rows = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.struct("*").alias("doc"), text.alias("text"))
-    ranges = repeated_ranges(rows.select("id", "text"), window, first_length)
-    return (
-        rows.join(ranges, "id", "left")
-        .withColumn("cut", _cut(F.col("text"), "ranges"))
-        .select("doc", "cut.n_words", "cut.n_removed", F.col("cut.text").alias("kept"))
+    ranges = staged(repeated_ranges(rows.select("id", "text"), window, first_length), "ranges")
+    hit = docs.sparkSession.sparkContext.broadcast(key_filter(ranges, F.col("id")))
+
+    @F.arrow_udf("boolean")
+    def has_ranges(ids: pa.Array) -> pa.Array:
+        return pa.array(may_hold(hit.value, ids.fill_null(0).to_numpy(zero_copy_only=False)))
+
+    # Only documents that lose words are shuffled.
+    whole = rows.where(~has_ranges("id")).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    parts = whole.unionByName(rows.where(has_ranges("id")).join(ranges, "id", "left"))
+    return parts.withColumn("cut", _cut(F.col("text"), "ranges")).select(
+        "doc", "cut.n_words", "cut.n_removed", F.col("cut.text").alias("kept")
     )

@@ -55,6 +55,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     return mix((sums[ends] - sums[starts]) * shift[starts] + lengths)
 
 
+def byte_run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes ``data[start:end]`` for each pair of bounds."""
+    return run_hashes(_BYTE_CODE[data], starts, ends, _BYTE_BASE)
+
+
 class Words(NamedTuple):
     """The words of consecutive texts: texts ``first`` to ``first + len(bounds) - 1`` of a batch."""
 
@@ -111,6 +116,5 @@ def hashed_words(column: pa.Array, fold_case: bool) -> Iterator[Words]:
         joined = edges[inside[edges] & inside[edges + 1]]  # a text starts right behind the last word of another
         begins[joined] = stops[joined] = True
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-        hashes = run_hashes(_BYTE_CODE[text], starts, ends, _BYTE_BASE)
-        yield Words(first, hashes, np.searchsorted(starts, bounds))
+        yield Words(first, byte_run_hashes(text, starts, ends), np.searchsorted(starts, bounds))
         first = last
