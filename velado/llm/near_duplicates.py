@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from velado.llm.components import connected_components
 from velado.llm.filters import key_filter, may_hold
@@ -111,7 +112,7 @@ def _set_batches(batches: Iterator[pa.RecordBatch], length: int, wanted: np.ndar
             )
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def _shared(left: pd.Series, right: pd.Series) -> pd.Series:
     """Number of hashes that two sorted sets share."""
 
@@ -228,6 +229,6 @@ def near_duplicates(
     return (
         sketched.join(equal.select(*sets, "first"), sets, "left")
         .join(found, "first", "left")
-        .select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
+        .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
     )

@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 from pyspark.sql.window import Window
 
 from velado.llm.filters import key_filter, may_hold
@@ -143,7 +144,7 @@ def repeated_ranges(texts: DataFrame, window: int, first_length: int) -> DataFra
     )
 
 
-@F.pandas_udf("n_words bigint, n_removed bigint, text string")
+@F.pandas_udf(StructType().add("n_words", LongType()).add("n_removed", LongType()).add("text", StringType()))
 def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
     rows = []
     for text, cuts in zip(texts, ranges, strict=True):
