@@ -53,12 +53,12 @@ def test_token_join_inflation_equals_brute_force(spark, base):
 
     import pyarrow.parquet as pq
 
-    from velado.functions.tokens import shape_walk
+    from velado.functions.tokens import shape_tokens
 
     key = b"fixture-key"
 
     def shape(v):
-        return shape_walk(v, hashlib.sha256(v.encode() + key + b"encuestas").hexdigest())
+        return shape_tokens([v], [hashlib.sha256(v.encode() + key + b"encuestas").hexdigest()])[0] if v else v
 
     def hashed(v):
         return hashlib.sha256(v.encode() + key).hexdigest()

@@ -23,14 +23,21 @@ def _sides(spark):
     )
 
 
-def test_keyed_join_splits_hot_keys_without_changing_pairs(spark):
+def test_keyed_join_gives_all_pairs(spark):
     l, r, left, right = _sides(spark)
-    joined = keyed_join(l, r, F.upper(F.col("k")), F.upper(F.col("k")), token_name="tok", hot_rows=10)
+    joined = keyed_join(l, r, F.upper(F.col("k")), F.upper(F.col("k")), token_name="tok")
     got = Counter((row["lid"], row["rid"]) for row in joined.select("lid", "rid").collect())
     want = Counter((a, b) for (a, ka), (b, kb) in product(left, right) if ka is not None and ka == kb)
     assert got == want
 
 
+def test_keyed_left_join_keeps_rows_without_a_token(spark):
+    l, r, left, right = _sides(spark)
+    joined = keyed_join(l, r.drop("k"), F.upper(F.col("k")), F.lit(None).cast("string"), how="left")
+    assert Counter(row["lid"] for row in joined.collect()) == Counter(a for a, _ in left)
+    assert "__spread" not in joined.columns
+
+
 def test_join_row_count_equals_brute_force(spark):
     l, r, left, right = _sides(spark)
     rows = join_row_count(l.select("k"), r.select("k"), "k").first()["rows"]

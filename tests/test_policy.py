@@ -6,7 +6,7 @@ import hashlib
 
 import pytest
 
-from velado.functions.tokens import shape_walk
+from velado.functions.tokens import shape_tokens
 from velado.operators.protect import apply_policy
 from velado.policy import Method, Policy, PolicyError, Rule
 
@@ -18,7 +18,7 @@ def h(v, t=""):
 
 
 def s(v, t):
-    return shape_walk(v, h(v, t))
+    return shape_tokens([v], [h(v, t)])[0]
 
 
 def _df(spark):
@@ -73,8 +73,8 @@ def test_declared_fpe_without_aes_key_is_rejected(spark):
 
 def test_shape_walk_keeps_classes_and_length():
     d = h("AB-12.cd", "t")
-    out = shape_walk("AB-12.cd", d)
+    out = shape_tokens(["AB-12.cd"], [d])[0]
     assert len(out) == 8 and out[2] == "-" and out[5] == "."
     assert out[3].isdigit() and out[4].isdigit() and out[0] in "ABCDEFX" and out[7] in "ABCDEFX"
-    assert shape_walk("9" * 70, "a" * 64) == "0" * 70
-    assert shape_walk("zz", "1" * 64) == "XX"
+    assert shape_tokens(["9" * 70], ["a" * 64])[0] == "0" * 70
+    assert shape_tokens(["zz"], ["1" * 64])[0] == "XX"

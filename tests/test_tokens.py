@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,35 +61,47 @@ def test_shape_token_default_domains(spark):
     assert _one(spark, "12345678-5", lambda c: shape_token(c, KEY, "global_tweak")) == "91314645-3"
 
 
-def _python_shape(value: str, tweak: str) -> str:
-    """Brute-force walk of the shape token, one character at a time."""
-    digest = hashlib.sha256(value.encode() + KEY + tweak.encode()).hexdigest()
-    out, i = [], 0
-    for ch in value:
-        if ch.isdecimal():
-            while i < len(digest) and not digest[i].isdigit():
-                i += 1
-            out.append(digest[i] if i < len(digest) else "0")
-            i += 1 if i < len(digest) else 0
-        elif ch.isalpha():
-            while i < len(digest) and not digest[i].isalpha():
-                i += 1
-            out.append(digest[i].upper() if i < len(digest) else "X")
-            i += 1 if i < len(digest) else 0
-        else:
-            out.append(ch)
-    return "".join(out)
+def _expected_shape(value: str, tweak: str) -> str:
+    """The token by definition: each digit or letter takes the next one of what is left of the digest."""
+    left = hashlib.sha256(value.encode() + KEY + tweak.encode()).hexdigest()
+
+    def take(found: re.Match) -> str:
+        nonlocal left
+        kind, spare = (r"[0-9]", "0") if found[0].isdecimal() else (r"[a-f]", "X")
+        head = re.search(kind, left)
+        left = left[head.end() :] if head else ""
+        return head[0].upper() if head else spare
+
+    return re.sub(r"[^\W_]", lambda m: take(m) if m[0].isdecimal() or m[0].isalpha() else m[0], value)
+
+
+def test_shape_token_vectors(spark):
+    # Values and tokens made up for the test under its own key.
+    vectors = {
+        "12345678-5": "97724942-5",
+        "9876543-K": "3242581-B",
+        "11223344-7": "87812016-1",
+        "juan.soto@test.cl": "ACFC.CEDC@ECBF.BC",
+        "Ñuñoa 12": "BDECA 74",
+        "a" * 40: "ECBBDFFADCFEEDFAABFDCFDAAXXXXXXXXXXXXXXX",
+        "7" * 50: "35393541133235487675141044787031327731690430760000",
+        "---": "---",
+        "": "",
+    }
+    df = spark.createDataFrame([(v,) for v in [*vectors, None]], "v string")
+    got = {r.v: r.t for r in df.select("v", shape_token(F.col("v"), b"fixture-key", "encuestas").alias("t")).collect()}
+    assert got == {**vectors, None: None}
 
 
 def test_shape_token_matches_brute_force_on_odd_values(spark):
     values = [
-        "12.345.678-5", "  0123 ", "Pérez", "Ñ", "é", "a1b2c3d4e5f6" * 6, "١٢٣", "x_y-z", "tab\tnl\n",
+        "12.345.678-5", "  0123 ", "Pérez", "Ñ", "é", "a1b2c3d4e5f6" * 6, "١٢٣", "x_y-z", "tab\tnl\n", "123\n", "x" * 3000 + "5",
         "ZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZ9", "9" * 70 + "a", "😀a1",
     ]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r.v: r.t for r in df.select("v", shape_token(F.col("v"), KEY, "t2").alias("t")).collect()}
     for v in values:
-        assert got[v] == _python_shape(v, "t2"), v
+        assert got[v] == _expected_shape(v, "t2"), v
         assert len(got[v]) == len(v)
 
 

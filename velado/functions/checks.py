@@ -21,7 +21,7 @@ def card_number_valid(text: Column, min_len: int = 13, max_len: int = 19) -> Col
     """Strip spaces and ``-``; true when the rest is ``min_len`` to ``max_len``
     ASCII digits passing the Luhn check. NULL stays NULL."""
     digits = F.regexp_replace(text, r"[ \-]", "")
-    shape = digits.rlike(rf"^[0-9]{{{min_len},{max_len}}}$")
+    shape = digits.rlike(rf"^[0-9]{{{min_len},{max_len}}}\z")
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(shape & luhn_ok(digits))
 
 
@@ -55,7 +55,7 @@ def rut_normal_parts(text: Column) -> Column:
     s = F.regexp_replace(s, "k", "K")
     body = F.regexp_replace(F.substring(s, 1, F.greatest(F.length(s) - 1, F.lit(0))), r"^0+", "")
     dv = F.substring(s, -1, 1)
-    ok = body.rlike(r"^[0-9]{1,8}$") & dv.rlike(r"^[0-9K]$") & (F.length(s) >= 2)
+    ok = body.rlike(r"^[0-9]{1,8}\z") & dv.rlike(r"^[0-9K]\z") & (F.length(s) >= 2)
     return F.when(ok, F.struct(body.alias("number"), dv.alias("digit")))
 
 
@@ -89,15 +89,15 @@ def rut_valid(text: Column) -> Column:
 # ---------------------------------------------------------------- IP
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_EXACT = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
-IPV6_FULL = r"^[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}$"
+IPV4_EXACT = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
+IPV6_FULL = r"^[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}\z"
 
 
 def ipv4_octets_ok(text: Column) -> Column:
     """Four dot-separated numbers of 1 to 3 ASCII digits, each 0-255."""
     parts = F.split(text, r"\.", -1)
     return (
-        text.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$")
+        text.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z")
         & F.forall(parts, lambda p: p.cast("int") <= 255)
     )
 
@@ -111,10 +111,10 @@ def ip_version(text: Column) -> Column:
 # ---------------------------------------------------------------- dates
 
 _DATE_FORMS = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3),
-    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 1, 2, 3),
+    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", 3, 2, 1),
+    (r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z", 3, 2, 1),
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", 1, 2, 3),
 )
 
 
@@ -137,8 +137,8 @@ def parse_numeric_date(text: Column) -> Column:
 
 def _amount_text(text: Column) -> Column:
     s = F.regexp_replace(text, r"[$\s]", "")
-    s = F.when(s.rlike(r"^[0-9]{1,3}(?:\.[0-9]{3})+$"), F.regexp_replace(s, r"\.", "")).otherwise(s)
-    return F.when(s.rlike(r"^[0-9]+(?:\.[0-9]+)?$"), s)
+    s = F.when(s.rlike(r"^[0-9]{1,3}(?:\.[0-9]{3})+\z"), F.regexp_replace(s, r"\.", "")).otherwise(s)
+    return F.when(s.rlike(r"^[0-9]+(?:\.[0-9]+)?\z"), s)
 
 
 def parse_amount(text: Column) -> Column:

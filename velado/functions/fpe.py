@@ -38,7 +38,7 @@ def _two32() -> Column:
 
 def in_domain(col: Column, low: int, high: int) -> Column:
     """True for ASCII digit strings of ``low`` to ``high`` characters."""
-    return col.rlike(f"^[0-9]{{{low},{high}}}$")
+    return col.rlike(rf"^[0-9]{{{low},{high}}}\z")
 
 
 def _pow10(m: Column) -> Column:
@@ -158,8 +158,8 @@ def _num_rev_hex(digits: Column) -> Column:
     """12-byte big-endian hex of NUM(REV(digits)), for up to 28 digits."""
     x = F.reverse(digits).cast("decimal(29,0)")
     two64 = F.lit("18446744073709551616").cast("decimal(20,0)")
-    hi = F.floor(x / two64)
-    lo = x - hi * two64
+    lo = x % two64
+    hi = (x - lo) / two64  # exact: the remainder is gone before the division could round
     return F.concat(
         F.lpad(F.hex(hi.cast("bigint")), 8, "0"),
         F.lpad(F.conv(lo.cast("decimal(20,0)").cast("string"), 10, 16), 16, "0"),

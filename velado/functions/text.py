@@ -99,4 +99,4 @@ def canonical_column(col: Column, dtype: T.DataType) -> Column:
 
 def canonical_text(df: DataFrame, name: str) -> Column:
     """Canonical text of column ``name`` of ``df``."""
-    return canonical_column(df[name], df.schema[name].dataType)
+    return canonical_column(df[f"`{name}`"], df.schema[name].dataType)

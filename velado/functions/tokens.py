@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,53 +60,69 @@ def salted_hash(col: Column, key: bytes | str, salt: str | Column | None) -> Col
     return keyed_hash(col, key, salt)
 
 
-def shape_walk(value: str, digest: str) -> str:
-    """Walk ``value`` by code point against ``digest`` with one shared cursor.
-
-    A Unicode decimal digit takes the next ``0-9`` at or after the cursor, a
-    letter the next ``a-f`` upper-cased, and the cursor moves past the
-    character taken; anything else is kept. When no such character is left,
-    digits get ``0`` and letters ``X``."""
-    out = []
-    cursor = 0
-    n = len(digest)
-    for ch in value:
-        if ch.isdecimal():
-            while cursor < n and not digest[cursor].isdigit():
-                cursor += 1
-            out.append(digest[cursor] if cursor < n else "0")
-        elif ch.isalpha():
-            while cursor < n and digest[cursor].isdigit():
-                cursor += 1
-            out.append(digest[cursor].upper() if cursor < n else "X")
-        else:
-            out.append(ch)
-            continue
-        cursor += 1
-    return "".join(out)
+def shape_tokens(values: list[str], digests: list[str]) -> list[str]:
+    """Shape tokens of many non-empty values, given the digest of each.
+
+    All values advance together: step k replaces the k-th digit or letter of
+    every value. For each place of a digest, tables hold where its next digit
+    and its next letter stand. A digest of 64 characters is used up after 64
+    steps, so longer texts cost no further step."""
+    points = np.frombuffer("".join(values).encode("utf-32-le"), dtype=np.uint32)
+    row = np.repeat(np.arange(len(values)), [len(v) for v in values])
+    distinct, back = np.unique(points, return_inverse=True)
+    is_digit = np.array([chr(c).isdecimal() for c in distinct], dtype=bool)[back]
+    is_letter = np.array([chr(c).isalpha() for c in distinct], dtype=bool)[back]
+    result = np.where(is_digit, ord("0"), np.where(is_letter, ord("X"), points)).astype(np.uint32)
+
+    digest = np.frombuffer("".join(digests).encode("ascii"), dtype=np.uint8).reshape(len(values), -1)
+    width = digest.shape[1]
+    tables = []
+    for held in (digest < ord("a"), digest >= ord("a")):
+        places = np.where(held, np.arange(width), width)
+        nearest = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1]
+        tables.append(np.pad(nearest, ((0, 0), (0, 1)), constant_values=width))
+    codes = np.pad(np.where(digest >= ord("a"), digest - 32, digest), ((0, 0), (0, 1)))
+
+    replaced = np.flatnonzero(is_digit | is_letter)
+    counts = np.bincount(row[replaced], minlength=len(values))
+    step = np.arange(len(replaced)) - np.repeat(np.cumsum(counts) - counts, counts)
+    replaced, step = replaced[step < width], step[step < width]
+    by_step = replaced[np.argsort(step, kind="stable")]
+    cursor = np.zeros(len(values), dtype=np.int64)
+    for at in np.split(by_step, np.cumsum(np.bincount(step))[:-1]) if len(step) else ():
+        own = row[at]
+        found = np.where(is_digit[at], tables[0][own, cursor[own]], tables[1][own, cursor[own]])
+        result[at] = np.where(found < width, codes[own, found], result[at])
+        cursor[own] = np.minimum(found + 1, width)
+    text = result.tobytes().decode("utf-32-le")
+    ends = np.cumsum([len(v) for v in values]).tolist()
+    return [text[end - len(v) : end] for end, v in zip(ends, values)]
 
 
 @F.pandas_udf(StringType())
-def _shape_walk(values: pd.Series, digests: pd.Series) -> pd.Series:
-    """The cursor walk is sequential within a value, so it runs per value in
-    Arrow batches; the digest itself is computed by Spark's SHA-256."""
-    return pd.Series(
-        [None if v is None or d is None else shape_walk(v, d) for v, d in zip(values, digests)], dtype=object
-    )
+def _shape_tokens(values: pd.Series, digests: pd.Series) -> pd.Series:
+    out = pd.Series([None] * len(values), dtype=object)
+    held = values.notna().to_numpy()
+    if held.any():
+        out[held] = shape_tokens(values[held].tolist(), digests[held].tolist())
+    return out
 
 
 def shape_token(col: Column, key: bytes | str, tweak: str | Column | None = None) -> Column:
     """``S(col, tweak)``: a one-way token that keeps length, punctuation and the
     digit-or-letter class of each position. NULL and ``''`` pass through.
 
-    Values of ASCII digits only, the common case for identifiers, stay inside
-    Spark's generated code; other values take the batched walk."""
+    Values of ASCII digits only, the common case for identifiers, are replaced
+    by Spark's own functions. Every other value is replaced in Arrow batches;
+    rows that do not need it reach Python as NULL."""
     digest = keyed_hash(col, key, tweak)
+    only_digits = col.rlike(r"^[0-9]+\z")
     all_digits = F.rpad(F.translate(digest, "abcdef", ""), F.length(col), "0")
+    other = F.when(~only_digits & (col != F.lit("")), col)
     return (
         F.when(col.isNull() | (col == F.lit("")), col)
-        .when(col.rlike(r"^[0-9]+$"), all_digits)
-        .otherwise(_shape_walk(col, digest))
+        .when(only_digits, all_digits)
+        .otherwise(_shape_tokens(other, F.when(other.isNotNull(), digest)))
     )
 
 

@@ -1,65 +1,20 @@
-"""Joins on tokens, with protection against hot keys.
+"""Joins on tokens.
 
 Tokens issued in one domain by a keyed hash (or by format-preserving
 encryption) link exactly the rows the plain keys link; tokens of different
 domains link nothing. A shape token does not keep links exact, since distinct
 values may share one.
 
-Joins on business keys are often skewed: a pooled account or a placeholder key
-can hold a large share of one side. :func:`skew_safe_join` finds such hot keys
-with one partially aggregated pass (only keys above ``hot_rows`` rows, at most
-``max_hot_keys`` of them, reach the driver), spreads each hot key of the large
-side over ``salts`` sub-keys by a hash of the row, and repeats the matching
-rows of the other side once per sub-key. Cold keys join as usual. The result
-is exactly that of the plain join, whatever the join type.
+Business keys are often skewed: a pooled account can hold a large share of one
+side. Spark's adaptive execution splits such keys while the join runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-SALTS = 64
-_SALT = "__salt"
-
-
-def hot_keys(df: DataFrame, on: str, hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys of ``df`` holding at least ``hot_rows`` rows (NULL keys excluded).
-
-    At most ``total / hot_rows`` keys can qualify; the list is cut at
-    ``max_hot_keys``, beyond which no single key can dominate a task."""
-    counts = df.where(F.col(on).isNotNull()).groupBy(on).count().where(F.col("count") >= hot_rows)
-    return [r[0] for r in counts.select(on).limit(max_hot_keys).collect()]
-
-
-def skew_safe_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str,
-    how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
-    salts: int = SALTS,
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """``big.join(small, on, how)`` with hot keys of ``big`` split over ``salts``
-    tasks. ``how`` is ``inner`` or ``left`` (``big`` on the left).
-    ``spread_by`` names the ``big`` columns whose hash picks a row's sub-key
-    (all columns by default), so a retried task places every row the same way."""
-    if how not in ("inner", "left"):
-        raise ValueError("skew_safe_join supports inner and left joins")
-    hot = hot_keys(big, on, hot_rows)
-    if not hot:
-        return big.join(small, on, how)
-    is_hot = F.col(on).isin(hot)
-    spread = [F.col(c) for c in (spread_by or big.columns)]
-    salted_big = big.withColumn(_SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)))
-    fan = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn(_SALT, F.explode(fan))
-    return salted_big.join(salted_small, [on, _SALT], how).drop(_SALT)
+_SPREAD = "__spread"
 
 
 def keyed_join(
@@ -69,15 +24,21 @@ def keyed_join(
     right_token: Column,
     how: str = "inner",
     token_name: str = "token",
-    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join two tables on tokens computed on each side; NULL tokens never join.
-    The shared token is kept as ``token_name``."""
+    The shared token is kept as ``token_name``. ``how`` is ``inner`` or ``left``.
+
+    A left join keeps its rows without a token. A second key, which no row of
+    the other side has, spreads them over all tasks."""
+    if how not in ("inner", "left"):
+        raise ValueError("keyed_join supports inner and left joins")
     lt = left.withColumn(token_name, left_token)
     rt = right.withColumn(token_name, right_token).where(F.col(token_name).isNotNull())
     if how == "inner":
-        lt = lt.where(F.col(token_name).isNotNull())
-    return skew_safe_join(lt, rt, token_name, how, hot_rows)
+        return lt.where(F.col(token_name).isNotNull()).join(rt, token_name)
+    spread = F.when(F.col(token_name).isNull(), F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])).otherwise(F.lit(0))
+    joined = lt.withColumn(_SPREAD, spread).join(rt.withColumn(_SPREAD, F.lit(0).cast("bigint")), [token_name, _SPREAD], "left")
+    return joined.drop(_SPREAD)
 
 
 def join_row_count(left_keys: DataFrame, right_keys: DataFrame, on: str) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from velado.operators.detect import Detector, match_spans
 
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}.\-]+"
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fold(text: str) -> str:
@@ -71,12 +70,6 @@ def word_runs(texts: pd.Series, starts: pd.Series, ends: pd.Series, max_words: p
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def prepare_lexicon(lexicon: DataFrame, term_col: str = "term", entity_col: str = "entity") -> DataFrame:
     """Distinct ``(key, entity)`` pairs of a lexicon, ``key`` being the folded term."""
     return (
@@ -98,7 +91,7 @@ def find_terms(
 ) -> DataFrame:
     """One row per lexicon finding: ``keep`` columns, ``term`` (the folded term),
     ``entity``, ``start`` and ``end``."""
-    lex = broadcast_if_small(prepare_lexicon(lexicon, term_col, entity_col))
+    lex = prepare_lexicon(lexicon, term_col, entity_col)
     text = F.col(text_col)
     words = df.where(text.isNotNull()).select(
         *keep, text.alias("_text"), match_spans(text, Detector("WORD", WORD_PATTERN, 1.0)).alias("_words")

@@ -57,8 +57,11 @@ def _declared_token(v: Column, rule: Rule, method: Method, key: bytes, fpe_key:
     from velado.functions import fpe
 
     if method.algorithm == "FF1":
-        return fpe.ff1_encrypt(v, fpe_key, tweak.encode("utf-8"))
-    return fpe.ff3_encrypt(v, fpe_key, fpe.ff3_tweak(tweak))
+        encrypted = fpe.ff1_encrypt(v, fpe_key, tweak.encode("utf-8"))
+    else:
+        encrypted = fpe.ff3_encrypt(v, fpe_key, fpe.ff3_tweak(tweak))
+    refused = F.raise_error(F.lit(f"column {rule.column!r} holds a value that {method.algorithm} cannot encrypt: not only digits, or too few or many"))
+    return F.when(v.isNull() | (v == F.lit("")), v).otherwise(F.coalesce(encrypted, refused.cast("string")))
 
 
 def check_rule_columns(df: DataFrame, policy: Policy) -> None:
@@ -125,6 +128,7 @@ def anonymize_dataset(
     mode: str = "compat",
     infer: str | None = None,
     fpe_key: bytes | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a table, protect it and, when ``output_path`` is given, overwrite
     that folder in the input's format (CSV keeps delimiter and quote).
@@ -132,13 +136,14 @@ def anonymize_dataset(
     The policy and the format are checked before any data is read. CSV is read
     with type inference: ``infer`` defaults to ``"compat"`` in compat mode, as
     the tool always has, and to no inference (text kept exactly) in declared
-    mode. Returns the protected table."""
+    mode. ``multiline`` is for CSV with line breaks inside quotes. Returns the
+    protected table."""
     policy.validate()
     key_bytes(key)
     fmt = check_format(input_format)
     if infer is None and mode == "compat":
         infer = "compat"
-    df = read_table(spark, input_path, fmt, delimiter=delimiter, quote=quote, escape=escape, infer=infer)
+    df = read_table(spark, input_path, fmt, delimiter=delimiter, quote=quote, escape=escape, infer=infer, multiline=multiline)
     protected = apply_policy(df, policy, key, mode, fpe_key)
     if output_path is not None:
         write_table(protected, output_path, fmt, delimiter=delimiter, quote=quote, escape=escape)

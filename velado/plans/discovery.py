@@ -91,9 +91,7 @@ def eav_discover_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data profiled per attribute of the change log, with a proposed route."""
     av = table(spark, base_dir, "attr_values")
     attr = F.trim(F.upper("attr_name"))
-    cells = av.select(attr.alias("attribute"), F.col("value").alias("cell")).where(
-        F.col("cell").isNotNull() & (F.length("cell") >= X.MIN_CELL_LENGTH)
-    )
+    cells = av.select(attr.alias("attribute"), F.col("value").alias("cell")).where(F.col("cell").isNotNull())
     stats = X.column_entity_stats(cells, [D.rut(), D.email(), D.vehicle_plate()], None, group=["attribute"])
     best = X.dominant_entity(stats.select("attribute", "entity", "hits", "cells"), group=["attribute"])
     cells_per_attr = stats.groupBy("attribute").agg(F.max("cells").alias("cells"))
@@ -156,12 +154,13 @@ def sampled_pii_ratio_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of holder cells per column that hold a national ID number or an
     e-mail address, estimated from a keyed-hash sample of the rows.
 
-    The sample keeps about ``SAMPLE_TARGET_ROWS`` rows whatever the table's
-    size, which bounds the standard error of every ratio near 0.001; small
-    tables are scanned whole."""
+    A ratio may be off by 5 % of itself or by 0.005, whichever is more. That is
+    hardest to meet at a ratio of 0.1, which fixes the rows needed from an
+    endless table; a finite one needs fewer, and always less than all."""
     h = table(spark, base_dir, "account_holders")
     total = h.count()
-    fraction = min(1.0, SAMPLE_TARGET_ROWS / max(total, 1))
+    needed = SAMPLE_DEVIATIONS**2 * 0.1 * 0.9 / 0.005**2
+    fraction = needed / (needed + total)
     sample = X.bernoulli_sample(h, "holder_id", fraction, DEMO_KEY)
     cells = X.candidate_cells(sample)
     flagged = D.any_match(F.col("cell"), [D.rut(), D.email()])
@@ -170,7 +169,8 @@ def sampled_pii_ratio_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("column_name", "ratio")
 
 
-SAMPLE_TARGET_ROWS = 200_000
+#: Standard deviations that the allowed error of a sampled ratio spans.
+SAMPLE_DEVIATIONS = 6
 
 
 def discover_and_apply(spark: SparkSession, base_dir: str) -> DataFrame:

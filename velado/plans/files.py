@@ -29,7 +29,7 @@ def csv_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     notes = read_table(spark, _table_path(base_dir, "case_notes"), "parquet")
     out = scratch_dir(spark, "csv-sink")
     csv_sink(notes, out)
-    return csv_scan(spark, out, schema=notes.schema)
+    return csv_scan(spark, out, schema=notes.schema, multiline=True)
 
 
 def parquet_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:

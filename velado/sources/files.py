@@ -59,12 +59,13 @@ def csv_scan(
     escape: str | None = "\\",
     infer: str | None = "compat",
     schema: T.StructType | str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header line.
 
     ``infer`` is ``"compat"``, ``"lossless"`` or None (every column a string);
-    an explicit ``schema`` overrides it."""
+    an explicit ``schema`` overrides it. ``multiline`` allows line breaks inside
+    quotes, at the price of one task per file."""
     reader = _csv_reader(spark, delimiter, quote, escape, multiline)
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -108,12 +109,13 @@ def read_table(
     quote: str = '"',
     escape: str | None = "\\",
     infer: str | None = "compat",
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a table as CSV or Parquet; any other format is an error."""
     fmt = check_format(input_format)
     if fmt == "parquet":
         return parquet_scan(spark, path)
-    return csv_scan(spark, path, delimiter=delimiter, quote=quote, escape=escape, infer=infer)
+    return csv_scan(spark, path, delimiter=delimiter, quote=quote, escape=escape, infer=infer, multiline=multiline)
 
 
 def csv_sink(
