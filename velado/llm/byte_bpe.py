@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from velado.llm.words import byte_run_hashes, text_buffers
 
 #: Bytes of text searched for words at a time, and bytes whose words are merged together.
-SPLIT_BYTES, MERGE_BYTES = 1 << 20, 10 << 20
+SPLIT_BYTES, MERGE_BYTES = 1 << 19, 6 << 20
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _NONE = np.int64(1 << 40)

@@ -28,7 +28,7 @@ CALIBRATION_TEXTS = 4_000
 UNDETERMINED = "und"
 
 _DISCOUNT, _ALPHABET = 0.75, 1 << 16
-_SLICE_CHARACTERS = 4 << 20
+_SLICE_CHARACTERS = 1 << 20
 _letters = np.fromiter(
     (ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(_ALPHABET)), dtype=np.uint64, count=_ALPHABET
 )

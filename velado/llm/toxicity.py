@@ -33,7 +33,7 @@ NEIGHBOURS, BLOCK = 15, 64
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def _term_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -179,14 +179,13 @@ class Scorer:
 
     def __init__(self, terms: Terms, idf: np.ndarray, examples: pd.DataFrame) -> None:
         self.terms, self.index = terms, None
-        texts, found, counts = terms.held(pa.array(examples["text"], pa.string()))
-        cuts = np.searchsorted(texts, np.arange(len(examples) + 1))
-        filled = np.flatnonzero(np.diff(cuts))
+        found, counts = examples["terms"].tolist(), examples["counts"].tolist()
+        filled = np.flatnonzero([len(x) for x in found])
         ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy(dtype=float)
         rest = np.delete(toxic, filled) if len(filled) < len(toxic) else toxic
         self.base = float(rest.mean()) if len(rest) else 0.0
         if len(filled):
-            vectors = [(found[cuts[i] : cuts[i + 1]], counts[cuts[i] : cuts[i + 1]]) for i in filled]
+            vectors = [(found[i], counts[i]) for i in filled]
             self.index = Index(ids[filled].tolist(), toxic[filled].tolist(), *zip(*vectors, strict=True), idf)
             by_id = dict(zip(ids[filled].tolist(), vectors, strict=True))
             own = [self.index.nearest(*by_id[i], skip=n) for n, i in enumerate(self.index.ids.tolist())]
@@ -245,7 +244,15 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     for row in counts.collect():
         totals[row["term"]] = row["n"]
     idf = np.log((totals[-1] + 1) / (totals[:-1] + 1)) + 0.1
-    return context.broadcast(Scorer(terms, idf, examples.orderBy("id").toPandas()))
+
+    @F.arrow_udf("terms array<bigint>, counts array<bigint>")
+    def held(values: pa.Array) -> pa.Array:
+        owner, *columns = shared.value.held(values)
+        bounds = pa.array(np.searchsorted(owner, np.arange(len(values) + 1)).astype(np.int32))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(c)) for c in columns], ["terms", "counts"])
+
+    reduced = examples.select("id", "toxic", held("text").alias("held")).select("id", "toxic", "held.terms", "held.counts")
+    return context.broadcast(Scorer(terms, idf, reduced.orderBy("id").toPandas()))
 
 
 def toxicity_of(text: Column, scorer: Broadcast) -> Column:
