@@ -15,23 +15,26 @@ from pyspark.sql import functions as F
 from velado.llm import benchmark_leaks, byte_bpe, toxicity
 from velado.llm.near_duplicates import near_duplicates
 from velado.llm.repeats import remove_repeats
-from velado.llm.staging import staged
+from velado.llm.staging import staged, use_text_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
+    use_text_batches(spark)
     scorer = toxicity.train(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
     return docs.where(toxicity.toxicity_of(F.col("text"), scorer)["score"] < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles; rows without an id stay."""
+    use_text_batches(spark)
     dropped = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 words or more that stand earlier in the corpus; documents with nothing left go."""
+    use_text_batches(spark)
     cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("doc.text"))
     changed = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("doc.n_chars")).cast("bigint")
@@ -41,12 +44,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    use_text_batches(spark)
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
     return docs.where(F.size(benchmark_leaks.benchmark_leaks(F.col("text"), items)) == 0)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document: ``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+    use_text_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), byte_bpe.vocabulary(spark, path)).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")

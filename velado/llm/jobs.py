@@ -18,6 +18,7 @@ from velado.llm.near_duplicates import near_duplicates
 from velado.llm.repeats import remove_repeats
 from velado.llm.shards import pack_shards
 from velado.llm.similar_vectors import similar_vectors
+from velado.llm.staging import use_text_batches
 from velado.llm.token_counts import token_count
 
 SHARDS = 40
@@ -25,6 +26,7 @@ TOKEN_LIMIT = 2_048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_text_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

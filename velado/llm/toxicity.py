@@ -58,16 +58,14 @@ def _choose_terms(examples: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.uint64)
-            found = []
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
             for first, codes, owner in _term_runs(batch.column("text")):
-                own = np.unique(codes << np.uint64(24) | (owner % (1 << 24)).astype(np.uint64))
-                found.append(np.stack([own >> np.uint64(24), toxic[first + (own & np.uint64((1 << 24) - 1)).astype(int)]]))
-            codes, is_toxic = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.uint64)
-            terms, place, counts = np.unique(codes, return_inverse=True, return_counts=True)
-            hits = np.bincount(place, is_toxic, len(terms)).astype(np.int64)
-            columns = [pa.array(terms.view(np.int64)), pa.array(hits), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["term", "hits", "n"])
+                own = np.unique(codes << np.uint64(24) | owner.astype(np.uint64))
+                is_toxic = toxic[first + (own & np.uint64((1 << 24) - 1)).astype(np.int64)]
+                terms, start, counts = np.unique(own >> np.uint64(24), return_index=True, return_counts=True)
+                hits = np.add.reduceat(is_toxic, start) if len(start) else is_toxic
+                columns = [pa.array(terms.view(np.int64)), pa.array(hits), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["term", "hits", "n"])
 
     toxic, total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
