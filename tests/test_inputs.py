@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck
 from velado.functions.fpe import ff1_encrypt
 from velado.operators.protect import apply_policy
-from velado.plans import discovery
+from velado.plans import discovery, protection
 from velado.policy import Method, Policy, PolicyError, Recognizer, Rule
 from velado.sources.scratch import checkpoint_root
 
@@ -84,3 +86,17 @@ def test_sampled_ratios_keep_their_error(spark, sf001):
         cells = [r[0] for r in table.select(column).collect() if r[0] is not None and len(r[0]) >= 3]
         exact = sum(bool(pattern.search(c)) for c in cells) / len(cells)
         assert abs(got[column] - exact) <= max(0.05 * exact, 0.005), column
+
+
+def test_skew_report_counts_both_sides(spark, sf0001):
+    got = protection.token_join_skew_report(spark, sf0001).collect()
+    sides = []
+    for name in ("account_movements", "account_holders"):
+        rows = duck(sf0001, [name]).execute(f"SELECT holder_id FROM {name}").fetchall()
+        sides.append(Counter(None if k is None else hashlib.sha256(f"{k}fixture-keybanco".encode()).hexdigest() for (k,) in rows))
+    limits = [5 * median(n for k, n in side.items() if k is not None) for side in sides]
+    want = {
+        k: (sides[0][k], sides[1][k], 0 if k is None else sides[0][k] * sides[1][k], any(s[k] > x for s, x in zip(sides, limits)))
+        for k in sides[0].keys() | sides[1].keys()
+    }
+    assert {r.holder_token: tuple(r)[1:] for r in got} == want and len(got) == len(want)

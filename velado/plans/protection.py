@@ -264,6 +264,31 @@ def token_join_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("movement_id", "holder_token", "monto", "comuna")
 
 
+def token_join_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per holder token on both sides of the movement join, and which tokens are hot.
+
+    A token is hot when it has more than five times the median rows of its side.
+    Both sides are counted before they meet, so a hot key costs one row."""
+
+    def counts(name: str, movement: int) -> DataFrame:
+        df = table(spark, base_dir, name)
+        token = keyed_hash(canonical_text(df, "holder_id"), DEMO_KEY, "banco").alias("holder_token")
+        return df.select(token, F.lit(movement).alias("movement"), F.lit(1 - movement).alias("holder"))
+
+    rows = (
+        counts("account_movements", 1)
+        .unionByName(counts("account_holders", 0))
+        .groupBy("holder_token")
+        .agg(F.sum("movement").alias("movement_rows"), F.sum("holder").alias("holder_rows"))
+    )
+    sides = ["movement_rows", "holder_rows"]
+    present = [F.when(F.col(c) > 0, F.col(c)) for c in sides]
+    medians = rows.where("holder_token is not null").agg(*[F.percentile(c, F.lit(0.5)) for c in present]).first()
+    hot = F.greatest(*[F.coalesce(F.col(c) > 5 * F.lit(m).cast("double"), F.lit(False)) for c, m in zip(sides, medians)])
+    joined = F.when(F.col("holder_token").isNotNull(), F.col("movement_rows") * F.col("holder_rows")).otherwise(F.lit(0))
+    return rows.select("holder_token", *sides, joined.cast("bigint").alias("joined_rows"), hot.alias("hot"))
+
+
 def rut_token(col):
     """Keyed hash, in the bank's domain, of a RUT's normal form without hyphen."""
     parts = checks.rut_normal_parts(col)
