@@ -185,9 +185,12 @@ def remove_repeats(
     def has_ranges(ids: pa.Array) -> pa.Array:
         return pa.array(may_hold(hit.value, ids.fill_null(0).to_numpy(zero_copy_only=False)))
 
-    # Only documents that lose words are shuffled.
-    whole = rows.where(~has_ranges("id")).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    parts = whole.unionByName(rows.where(has_ranges("id")).join(ranges, "id", "left"))
-    return parts.withColumn("cut", _cut(F.col("text"), "ranges")).select(
-        "doc", "cut.n_words", "cut.n_removed", F.col("cut.text").alias("kept")
-    )
+    # Only documents that may lose words are shuffled and sent to Python.
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+", " "))
+    n_words = F.when(F.col("kept") == "", 0).otherwise(F.length("kept") - F.length(F.replace("kept", F.lit(" "), F.lit(""))) + 1)
+    whole = rows.where(~has_ranges("id")).withColumn("kept", kept)
+    whole = whole.select("doc", n_words.cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"), "kept")
+    # Without the mark Spark cuts again for each filter on the result.
+    cut = _cut.asNondeterministic()(F.col("text"), F.col("ranges"))
+    parts = rows.where(has_ranges("id")).join(ranges, "id", "left").withColumn("cut", cut)
+    return whole.unionByName(parts.select("doc", "cut.n_words", "cut.n_removed", F.col("cut.text").alias("kept")))

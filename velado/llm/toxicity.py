@@ -33,7 +33,7 @@ NEIGHBOURS, BLOCK = 15, 64
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def _term_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
