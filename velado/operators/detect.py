@@ -16,7 +16,7 @@ gaps that ``split`` leaves between them.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +41,17 @@ SPAN_TYPE = T.StructType(
 
 @dataclass(frozen=True)
 class Detector:
-    """One pattern-based detector. ``entity`` is reported as given."""
+    """One pattern-based detector. ``entity`` is reported as given.
+
+    ``needs`` is a text that every match holds. Texts without it are not
+    searched with the pattern, which is much slower than looking for a text."""
 
     entity: str
     pattern: str
     score: float = 0.8
     validator: Validator | None = None
     ignore_case: bool = False
+    needs: str | None = None
 
     def __post_init__(self) -> None:
         if not self.entity:
@@ -63,7 +67,7 @@ class Detector:
         return "(?d)" + ("(?i)" if self.ignore_case else "") + to_java(self.pattern)
 
     def with_score(self, score: float) -> "Detector":
-        return Detector(self.entity, self.pattern, score, self.validator, self.ignore_case)
+        return replace(self, score=score)
 
 
 def regex_detector(name: str, pattern: str, score: float = 0.8, ignore_case: bool = False) -> Detector:
@@ -134,7 +138,7 @@ DATE_PATTERN = r"\b(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}-\d{2}-\d{4})\b"
 
 
 def rut() -> Detector:
-    return Detector("CHILEAN_RUT", RUT_PATTERN, 0.8)
+    return Detector("CHILEAN_RUT", RUT_PATTERN, 0.8, needs="-")
 
 
 def rut_exact() -> Detector:
@@ -154,7 +158,7 @@ def bank_account() -> Detector:
 
 
 def email() -> Detector:
-    return Detector("EMAIL_ADDRESS", EMAIL_PATTERN, 1.0)
+    return Detector("EMAIL_ADDRESS", EMAIL_PATTERN, 1.0, needs="@")
 
 
 def phone() -> Detector:
@@ -167,7 +171,7 @@ def credit_card() -> Detector:
 
 def ip_address() -> Detector:
     """IPv4 without leading zeros, not adjacent to a digit or ``.``."""
-    return Detector("IP_ADDRESS", IPV4_PATTERN, 0.6)
+    return Detector("IP_ADDRESS", IPV4_PATTERN, 0.6, needs=".")
 
 
 def ip_address_loose() -> Detector:
@@ -200,9 +204,16 @@ def chilean_detectors() -> list[Detector]:
 # ------------------------------------------------------------ expressions
 
 
+def _searched(text: Column, det: Detector) -> Column:
+    """``text``, or an empty one where it can hold no match of ``det``."""
+    if det.needs is None:
+        return text
+    return F.when(text.isNull() | text.contains(det.needs), text).otherwise(F.lit(""))
+
+
 def match_texts(text: Column, det: Detector) -> Column:
     """Non-empty matches of one detector that pass its validator, as an array."""
-    found = F.filter(F.regexp_extract_all(text, F.lit(det.java_pattern), 0), lambda m: m != F.lit(""))
+    found = F.filter(F.regexp_extract_all(_searched(text, det), F.lit(det.java_pattern), 0), lambda m: m != F.lit(""))
     if det.validator is not None:
         found = F.filter(found, det.validator)
     return found
@@ -236,6 +247,7 @@ def match_spans(text: Column, det: Detector) -> Column:
     The matches come from ``regexp_extract_all`` and the gaps between them from
     ``split`` on the same pattern; a match ends where the running length of
     gaps and matches says. Each regex runs once per text."""
+    text = _searched(text, det)
     found = F.struct(
         F.regexp_extract_all(text, F.lit(det.java_pattern), 0).alias("matches"),
         F.split(text, det.java_pattern, -1).alias("pieces"),

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velado.functions.text import canonical_text
-from velado.operators.detect import Detector, find_spans, match_count
+from velado.operators.detect import Detector, find_spans, match_count, regex_detector
 from velado.policy import HASH_METHOD, SHAPE_METHOD, Method, Policy, Recognizer, Rule, policy_of
 
 MIN_CELL_LENGTH = 3
@@ -170,16 +170,18 @@ def dominant_entity(counts: DataFrame, group: Sequence[str] = ("column_pos", "co
     return counts.groupBy(*group).agg(best.alias("b")).select(*group, "b.entity", "b.hits")
 
 
-def proposed_method(entity: Column) -> Column:
-    """``fpe_preservation`` for entities whose name contains RUT or ID, else ``hash_sha256``."""
+def proposed_method(entity: Column, shape_entities: Sequence[str] = ()) -> Column:
+    """``fpe_preservation`` for ``shape_entities`` and names that contain RUT or ID, else ``hash_sha256``."""
     is_id = entity.contains("RUT") | entity.contains("ID")
+    if shape_entities:
+        is_id = is_id | entity.isin(*shape_entities)
     return F.when(is_id, F.lit(SHAPE_METHOD)).otherwise(F.lit(HASH_METHOD))
 
 
-def recommend_rules(dominant: DataFrame) -> DataFrame:
+def recommend_rules(dominant: DataFrame, shape_entities: Sequence[str] = ()) -> DataFrame:
     """A proposed rule per column: ``recognizer`` (the lower-cased entity),
     ``anonymization`` and ``domain_tweak``."""
-    method = proposed_method(F.col("entity"))
+    method = proposed_method(F.col("entity"), shape_entities)
     tweak = F.when(method == SHAPE_METHOD, F.concat(F.lit("auto_"), F.lower("column_name"), F.lit("_tweak")))
     return dominant.select(
         "*",
@@ -195,25 +197,51 @@ def require_rows(df: DataFrame) -> None:
         raise EmptyTableError("the table has no rows to discover personal data in")
 
 
-def discover_policy(
+def propose_rules(
     df: DataFrame,
     detectors: Sequence[Detector],
     threshold: float = DEFAULT_THRESHOLD,
     columns: Sequence[str] | None = None,
     min_hits: int = 1,
+    min_ratio: float = 0.0,
+    shape_entities: Sequence[str] = (),
 ) -> DataFrame:
     """Proposed rules, in table column order: ``column_name, entity, hits,
-    recognizer, anonymization, domain_tweak``. An empty table is an error; a
-    table without findings gives no rows. ``min_hits`` raises the number of
-    findings a column needs before it is flagged."""
+    ratio, recognizer, anonymization, domain_tweak``.
+
+    An entity found in less than ``min_ratio`` of a column's cells is ignored
+    there, and a column needs ``min_hits`` findings of its entity. Entities of
+    ``shape_entities`` get the shape-keeping method whatever their name. An
+    empty table is an error; a table without findings gives no rows."""
     require_rows(df)
-    counts = entity_counts(candidate_cells(df, columns), detectors, threshold)
-    rules = recommend_rules(dominant_entity(counts)).where(F.col("hits") >= min_hits)
+    stats = column_entity_stats(candidate_cells(df, columns), detectors, threshold)
+    stats = stats.withColumn("ratio", F.col("cells_with") / F.col("cells")).where(F.col("ratio") >= min_ratio)
+    best = F.min_by(F.struct("entity", "hits", "ratio"), F.struct((-F.col("hits")).alias("h"), F.col("entity")))
+    chosen = stats.groupBy("column_pos", "column_name").agg(best.alias("b")).select("column_pos", "column_name", "b.*")
+    rules = recommend_rules(chosen.where(F.col("hits") >= min_hits), shape_entities)
     return rules.orderBy("column_pos").select(
-        "column_name", "entity", "hits", "recognizer", "anonymization", "domain_tweak"
+        "column_name", "entity", "hits", "ratio", "recognizer", "anonymization", "domain_tweak"
     )
 
 
+def discover_policy(
+    df: DataFrame,
+    detectors: Sequence[Detector],
+    threshold: float = DEFAULT_THRESHOLD,
+    columns: Sequence[str] | None = None,
+    min_hits: int = 1,
+) -> DataFrame:
+    """The rules of :func:`propose_rules` without the share of cells."""
+    return propose_rules(df, detectors, threshold, columns, min_hits).drop("ratio")
+
+
+def policy_detectors(policy: Policy, built_in: Sequence[Detector] = ()) -> list[Detector]:
+    """A detector for each regex recognizer that ``policy`` declares, then the
+    ``built_in`` ones. The policy is validated first."""
+    declared = [regex_detector(r.name, r.pattern, r.score) for r in policy.validate().recognizers if r.type == "regex"]
+    return [*declared, *built_in]
+
+
 def rules_policy(rules: DataFrame, detectors: Sequence[Detector] = ()) -> Policy:
     """The proposed rules as a validated policy that the anonymize job accepts
     unchanged: it declares discovery's two methods and every recognizer used.

@@ -10,6 +10,7 @@ from velado.operators import detect as D
 from velado.operators import discover as X
 from velado.operators.protect import apply_policy
 from velado.plans.common import DEMO_KEY, table
+from velado.policy import Policy, Recognizer
 from velado.sources.files import csv_sink, parquet_sink
 from velado.sources.scratch import scratch_dir
 
@@ -20,6 +21,22 @@ CUSTOM_USER = D.regex_detector("custom_user", ".*", 0.5)
 WEAK_DIGITS = D.regex_detector("weak_digits", r"\d{4}", 0.3)
 
 
+# The recognizers that the base policy for account movements declares.
+MOVEMENT_POLICY = Policy(
+    recognizers=(
+        Recognizer("chilean_rut", pattern=D.RUT_PATTERN),
+        Recognizer("cl_cuenta_rut", pattern=D.BANK_ACCOUNT_PATTERN),
+    )
+)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a small result once and read it back, so that checks on it repeat no scan."""
+    path = scratch_dir(df.sparkSession, name)
+    parquet_sink(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _holder_detectors() -> list[D.Detector]:
     return [D.rut(), D.email(), D.vehicle_plate(), D.bank_account()]
 
@@ -79,6 +96,19 @@ def discover_policy_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.discover_policy(table(spark, base_dir, "account_movements"), [D.rut(), D.email()])
 
 
+def discover_policy_recognizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules proposed from every movement row by the recognizers of a base policy
+    and the general detectors of e-mail addresses, payment cards and IP addresses.
+
+    Entities in less than a tenth of a column's cells are ignored, and payment
+    cards keep their shape. The anonymize job must accept the rules as they are."""
+    movements = table(spark, base_dir, "account_movements")
+    detectors = X.policy_detectors(MOVEMENT_POLICY, [D.email(), D.credit_card(), D.ip_address()])
+    rules = _written(X.propose_rules(movements, detectors, min_ratio=0.1, shape_entities=["CREDIT_CARD"]), "rules")
+    apply_policy(movements, X.rules_policy(rules, detectors), DEMO_KEY)
+    return rules
+
+
 def discover_policy_eav(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rules proposed for the change log's columns from its first 1,000 changes,
     with the catch-all user detector of the shipped base policy."""
@@ -143,7 +173,7 @@ def residual_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
             for c in h.columns
         ]
     )
-    found = residual_findings(protected, [D.rut(), D.email(), D.bank_account()])
+    found = _written(residual_findings(protected, [D.rut(), D.email(), D.bank_account()]), "residual-findings")
     leaks = found.where(F.col("column_name").isin("rut_cliente", "email", "nombre") & (F.col("entity") == "EMAIL_ADDRESS"))
     if leaks.limit(1).count() > 0:
         raise RuntimeError("a protected column still holds e-mail addresses")
