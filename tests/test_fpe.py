@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from velado.functions import fpe
 from velado.functions.fpe import ff1_decrypt, ff1_encrypt, ff3_decrypt, ff3_encrypt, ff3_tweak
+from velado.plans import encryption
 
 # Radix-10 sample vectors of NIST SP 800-38G for FF1 (key hex, tweak hex, plaintext, ciphertext).
 FF1_VECTORS = [
@@ -64,3 +69,44 @@ def test_ff1_is_a_permutation_of_a_small_domain(spark):
     values = spark.range(0, 20000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("v"))
     enc = values.select(ff1_encrypt(F.col("v"), KEY, b"").alias("c"))
     assert enc.distinct().count() == 20000
+
+
+def test_ff1_published_sample_of_radix_36(spark):
+    key, tweak = bytes.fromhex("2B7E151628AED2A6ABF7158809CF4F3C"), bytes.fromhex("3737373770717273373737")
+    alphabet = "0123456789abcdefghijklmnopqrstuvwxyz"
+    df = spark.createDataFrame([("0123456789abcdefghi",)], "v string")
+    sealed = df.select("v", fpe.ff1_encrypt(F.col("v"), key, tweak, alphabet).alias("c"))
+    row = sealed.select("v", "c", fpe.ff1_decrypt(F.col("c"), key, tweak, alphabet).alias("p")).first()
+    assert (row.c, row.p) == ("a9tv40mll9kdu509eum", row.v)
+
+
+def test_ruts_keep_their_separators_and_decrypt(spark):
+    # Made-up numbers.
+    values = ["12.345.678-k", "12345678K", "1-9", "", None, "12.345.678-x", "12345678-5\n", " 7.654.321-0 ", "9" * 36, "9" * 37]
+    df = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "id int, v string")
+    key = bytes(range(16))
+    sealed = df.select("id", "v", fpe.encrypt_rut(F.col("v"), key, b"x").alias("c"))
+    rows = sealed.select("id", "v", "c", fpe.decrypt_rut(F.col("c"), key, b"x").alias("p")).orderBy("id").collect()
+    encrypted = {0, 1, 7, 8}
+    assert [r.p for r in rows] == [v.upper() if n in encrypted else v if not v else None for n, v in enumerate(values)]
+    assert all(rows[n].c != values[n] for n in encrypted)
+    assert rows[0].c[2] == rows[0].c[6] == "." and rows[0].c[10] == "-"
+    assert rows[0].c.replace(".", "").replace("-", "") == rows[1].c
+
+
+def test_customers_keep_their_rows_and_ruts_can_be_recovered(spark, data_root):
+    for scale in ("sf0.001", "odd"):
+        source = spark.read.parquet(str(data_root / scale / "account_holders.parquet"))
+        protected = encryption.anonymize_reversible_policy(spark, str(data_root / scale))
+        assert protected.columns == source.columns
+        back = protected.select(fpe.decrypt_rut(F.col("rut_cliente"), encryption.DEMO_AES_KEY, b"encuestas").alias("v"))
+
+        def plain(v):
+            kept = (v or "").upper().translate(str.maketrans("", "", " .-"))
+            return v and (v.upper() if 6 <= len(kept) <= 36 and set(kept) <= set("0123456789K") else None)
+
+        assert Counter(r.v for r in back.collect()) == Counter(plain(r.rut_cliente) for r in source.collect())
+        emails = Counter(
+            r.email and hashlib.sha256(f"{r.email}fixture-keyglobal_default".encode()).hexdigest() for r in source.collect()
+        )
+        assert Counter(r.email for r in protected.collect()) == emails

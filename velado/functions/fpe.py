@@ -1,6 +1,6 @@
 """Format-preserving encryption of digit strings (NIST SP 800-38G).
 
-FF1 and FF3-1 over radix 10, written as Spark expressions: the Feistel rounds
+FF1 over any alphabet and FF3-1 over digits, written as Spark expressions: the Feistel rounds
 are an ``aggregate`` over the round numbers carrying ``struct(A, B)``, AES is
 Spark's ``aes_encrypt`` (CBC with a zero IV for FF1's CBC-MAC, ECB for FF3-1's
 single block), and the big-number arithmetic is decimal arithmetic on 32-bit
@@ -10,7 +10,8 @@ executors without Python workers.
 
 Domains:
 
-* FF1: 6 to 36 ASCII digits (each half fits in a ``bigint``). Below six
+* FF1: 6 to 36 ASCII digits (each half fits in a ``bigint``), or a text of
+  another alphabet of up to 36 characters. Below six
   digits the domain is under a million values, which the standard rejects.
 * FF3-1: 6 to 56 ASCII digits (``2 * floor(log10(2^96))``).
 
@@ -25,10 +26,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FF1_MIN, FF1_MAX = 6, 36
+from velado.functions.columns import bind
+
+DIGITS = "0123456789"
+RUT_ALPHABET = DIGITS + "K"
+# Spark's numerals of any radix up to 36.
+_NUMERALS = DIGITS + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+FF1_MIN, FF1_MAX = 6, 36  # of digits
 FF3_MIN, FF3_MAX = 6, 56
 FF1_ROUNDS, FF3_ROUNDS = 10, 8
-_LOG2_10 = math.log2(10)
 _ZERO_IV = bytes(16)
 
 
@@ -71,15 +77,42 @@ def _str_m(c: Column, m: Column) -> Column:
 # ---------------------------------------------------------------- FF1
 
 
-def _ff1(col: Column, key: bytes, tweak: bytes, decrypt: bool) -> Column:
+def ff1_lengths(alphabet: str = DIGITS) -> tuple[int, int]:
+    """Fewest and most characters of ``alphabet`` that FF1 encrypts: a million values at least, and halves of a ``bigint``."""
+    radix = len(alphabet)
+    if not 2 <= radix <= 36 or len(set(alphabet)) < radix:
+        raise ValueError("an alphabet has 2 to 36 different characters")
+    half = next(m for m in range(64, 0, -1) if radix**m < 2**63)
+    return next(n for n in range(2, 64) if radix**n >= 1_000_000), 2 * half
+
+
+def _power(radix: int, m: Column) -> Column:
+    if radix == 10:
+        return _pow10(m)
+    powers = [F.lit(radix**k).cast("decimal(29,0)") for k in range(1, ff1_lengths(_NUMERALS[:radix])[1] // 2 + 1)]
+    return F.element_at(F.array(*powers), m)
+
+
+def _number(numerals: Column, radix: int) -> Column:
+    return (numerals if radix == 10 else F.conv(numerals, radix, 10)).cast("decimal(20,0)")
+
+
+def _numerals(number: Column, radix: int, m: Column) -> Column:
+    return _str_m(number, m) if radix == 10 else F.lpad(F.conv(number.cast("bigint").cast("string"), 10, radix), m, "0")
+
+
+def _ff1(col: Column, key: bytes, tweak: bytes, decrypt: bool, alphabet: str) -> Column:
+    radix, (low, high) = len(alphabet), ff1_lengths(alphabet)
+    own = F.translate(col, alphabet, _NUMERALS[:radix])
+    inside = F.length(col).between(low, high) & (F.length(F.translate(col, alphabet, "")) == 0)
     n = F.length(col)
     u = F.floor(n / 2).cast("int")
     v = n - u
-    b = F.ceil(F.ceil(v * F.lit(_LOG2_10)) / 8).cast("int")
+    b = F.ceil(F.ceil(v * F.lit(math.log2(radix))) / 8).cast("int")
     d = (4 * F.ceil(b / 4) + 4).cast("int")
     t = len(tweak)
     p_hex = F.concat(
-        F.lit("0102010000" + "0A" + "0A"),
+        F.lit(f"010201{radix:06X}{FF1_ROUNDS:02X}"),
         _byte_hex(F.pmod(u, F.lit(256)), 1),
         _byte_hex(n, 4),
         F.lit(f"{t:08X}"),
@@ -89,44 +122,77 @@ def _ff1(col: Column, key: bytes, tweak: bytes, decrypt: bool) -> Column:
     key_lit = F.lit(key)
     iv = F.lit(_ZERO_IV)
 
-    def prf_mod(i: Column, x_digits: Column, m: Column) -> Column:
-        q_hex = F.concat(t_hex, F.repeat(F.lit("00"), pad), _byte_hex(i, 1), _digits_hex(x_digits, b))
+    def prf_mod(i: Column, half: Column, m: Column) -> Column:
+        q_hex = F.concat(t_hex, F.repeat(F.lit("00"), pad), _byte_hex(i, 1), _digits_hex(_number(half, radix), b))
         msg = F.unhex(F.concat(p_hex, q_hex))
         r = F.substring(F.aes_encrypt(msg, key_lit, F.lit("CBC"), F.lit("PKCS"), iv), F.length(msg) + 1, 16)
         s_hex = F.lpad(F.substring(F.hex(r), 1, d * 2), 24, "0")
-        return _hex_mod(s_hex, 3, _pow10(m))
+        return _hex_mod(s_hex, 3, _power(radix, m))
 
-    start = F.struct(F.substring(col, 1, u).alias("a"), F.substring(col, u + 1, n).alias("b"))
+    start = F.struct(F.substring(own, 1, u).alias("a"), F.substring(own, u + 1, n).alias("b"))
     if not decrypt:
 
         def step(acc, i):
             m = F.when(F.pmod(i, F.lit(2)) == 0, u).otherwise(v)
-            y = prf_mod(i, acc["b"], m)
-            c = F.pmod(acc["a"].cast("decimal(20,0)") + y, _pow10(m))
-            return F.struct(acc["b"].alias("a"), _str_m(c, m).alias("b"))
+            c = F.pmod(_number(acc["a"], radix) + prf_mod(i, acc["b"], m), _power(radix, m))
+            return F.struct(acc["b"].alias("a"), _numerals(c, radix, m).alias("b"))
 
         rounds = F.sequence(F.lit(0), F.lit(FF1_ROUNDS - 1))
     else:
 
         def step(acc, i):
             m = F.when(F.pmod(i, F.lit(2)) == 0, u).otherwise(v)
-            y = prf_mod(i, acc["a"], m)
-            c = F.pmod(acc["b"].cast("decimal(20,0)") - y, _pow10(m))
-            return F.struct(_str_m(c, m).alias("a"), acc["a"].alias("b"))
+            c = F.pmod(_number(acc["b"], radix) - prf_mod(i, acc["a"], m), _power(radix, m))
+            return F.struct(_numerals(c, radix, m).alias("a"), acc["a"].alias("b"))
 
         rounds = F.sequence(F.lit(FF1_ROUNDS - 1), F.lit(0), F.lit(-1))
     out = F.aggregate(rounds, start, step, lambda acc: F.concat(acc["a"], acc["b"]))
-    return F.when(in_domain(col, FF1_MIN, FF1_MAX), out)
+    return F.when(inside, F.translate(out, _NUMERALS[:radix], alphabet))
+
+
+def ff1_encrypt(col: Column, key: bytes, tweak: bytes = b"", alphabet: str = DIGITS) -> Column:
+    """FF1 ciphertext of a text of ``alphabet`` (6 to 36 characters for digits, see :func:`ff1_lengths`), else NULL."""
+    return _ff1(col, key, tweak, False, alphabet)
+
+
+def ff1_decrypt(col: Column, key: bytes, tweak: bytes = b"", alphabet: str = DIGITS) -> Column:
+    """FF1 plaintext of a text that :func:`ff1_encrypt` made, else NULL."""
+    return _ff1(col, key, tweak, True, alphabet)
+
+
+def _ff1_rut(col: Column, key: bytes, tweak: bytes, decrypt: bool) -> Column:
+    plain = F.translate(col, "k .-", "K")
+    done = _ff1(plain, key, tweak, decrypt, RUT_ALPHABET)
+
+    def filled(cipher: Column) -> Column:
+        places = F.transform(
+            F.split(col, ""),
+            lambda c, i: F.when(c.isin(" ", ".", "-"), c).otherwise(
+                F.substring(cipher, F.length(F.translate(F.substring(col, F.lit(1), i + 1), " .-", "")), F.lit(1))
+            ),
+        )
+        return F.when(cipher.isNotNull(), F.array_join(places, ""))
+
+    return F.when(col == "", col).otherwise(bind(done, filled))
+
+
+def is_rut_text(col: Column) -> Column:
+    """Whether :func:`encrypt_rut` keeps or encrypts a value instead of dropping it; NULL for NULL."""
+    return (col == "") | F.translate(col, "k .-", "K").rlike(rf"^[0-9K]{{{FF1_MIN},{FF1_MAX}}}\z")
+
 
+def encrypt_rut(col: Column, key: bytes, tweak: bytes = b"") -> Column:
+    """A national ID number encrypted by FF1 over the digits and ``K``.
 
-def ff1_encrypt(col: Column, key: bytes, tweak: bytes = b"") -> Column:
-    """FF1 ciphertext of a digit string of 6 to 36 digits, else NULL."""
-    return _ff1(col, key, tweak, decrypt=False)
+    Spaces, ``.`` and ``-`` keep their places, and ``k`` counts as ``K``. NULL
+    and ``''`` stay; a value with any other character, or without 6 to 36 to
+    encrypt, gives NULL."""
+    return _ff1_rut(col, key, tweak, False)
 
 
-def ff1_decrypt(col: Column, key: bytes, tweak: bytes = b"") -> Column:
-    """FF1 plaintext of a digit string of 6 to 36 digits, else NULL."""
-    return _ff1(col, key, tweak, decrypt=True)
+def decrypt_rut(col: Column, key: bytes, tweak: bytes = b"") -> Column:
+    """The national ID number that :func:`encrypt_rut` encrypted, with ``K`` in upper case."""
+    return _ff1_rut(col, key, tweak, True)
 
 
 # ---------------------------------------------------------------- FF3-1

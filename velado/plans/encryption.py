@@ -7,12 +7,19 @@ token, the ciphertext is one-to-one and can be decrypted with the key.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velado.functions import fpe
-from velado.plans.common import DEMO_AES_KEY, table
+from velado.operators.protect import apply_policy
+from velado.plans.common import DEMO_AES_KEY, DEMO_KEY, table
 from velado.policy import Method, Policy, Rule
+from velado.sources.files import parquet_sink
+from velado.sources.scratch import scratch_dir
+
+_log = logging.getLogger(__name__)
 
 BANK_TWEAK = b"banco"
 PARTNER_TWEAK = "socio"
@@ -27,6 +34,31 @@ ACCOUNT_POLICY = Policy(
 )
 
 
+# What the customer policy does besides encrypting national ID numbers.
+EMAIL_POLICY = Policy(
+    methods=(Method("hash_sha256", "SHA-256"),),
+    rules=(Rule("email", "email", "hash_sha256"),),
+)
+CUSTOMER_TWEAK = b"encuestas"
+
+
+def anonymize_reversible_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account holders with e-mail addresses hashed and national ID numbers encrypted, so that a key holder can recover them.
+
+    Rows whose number cannot be encrypted lose it, and are written as they were
+    to a folder of their own; their number and the folder are logged."""
+    holders = table(spark, base_dir, "account_holders")
+    rut = fpe.encrypt_rut(F.col("rut_cliente"), DEMO_AES_KEY, CUSTOMER_TWEAK)
+    protected = apply_policy(holders.withColumn("rut_cliente", rut), EMAIL_POLICY, DEMO_KEY, mode="declared")
+    path, aside = scratch_dir(spark, "protected-holders"), scratch_dir(spark, "holders-set-aside")
+    parquet_sink(protected, path)
+    parquet_sink(holders.where(~fpe.is_rut_text(F.col("rut_cliente"))), aside)
+    refused = spark.read.parquet(aside).count()
+    if refused:
+        _log.warning("%d rows hold a national ID number that cannot be encrypted; they are in %s", refused, aside)
+    return spark.read.schema(protected.schema).parquet(path)
+
+
 def fpe_encrypt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account numbers of 6 to 36 digits encrypted by FF1; others give NULL."""
     h = table(spark, base_dir, "account_holders").select("holder_id", "cuenta")
