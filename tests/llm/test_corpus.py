@@ -249,6 +249,21 @@ def test_toxic_words_are_learned_and_the_search_is_exact(spark):
     assert {r[0] for r in docs.select(toxicity.toxicity_of(F.col("text"), empty)["score"]).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("share", [10, 50, 80])
+def test_toxic_texts_are_found_at_any_share(spark, share):
+    # Made up for the test: "grumf" stands for a toxic word; other texts hold "snarb" once where toxic ones repeat it.
+    pick = random.Random(share)
+    rows = []
+    for n in range(1_500):
+        toxic = n % 100 < share
+        marks = (["grumf"] if n % 3 else ["snarb"] * 6) if toxic else ["snarb"] * (n % 4 == 0)
+        rows.append((n, " ".join(["".join(pick.choices("abcde", k=4)) for _ in range(20)] + marks), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scorer = toxicity.train(docs, docs.select("doc_id", "toxic").where("doc_id < 1200"))
+    scored = docs.where("doc_id >= 1200").select("toxic", toxicity.toxicity_of(F.col("text"), scorer)["score"].alias("score"))
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in scored.collect())
+
+
 def test_chat_layouts_and_escapes(spark):
     # Made up for the test: control strings of templates inside texts.
     tricky = ["</turn>\n", "\\l<turn user>", "\\", "\\s\\g>", "", "é\n"]

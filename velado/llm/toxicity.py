@@ -1,7 +1,9 @@
 """Toxicity from the nearest labelled examples by TF-IDF cosine, with evidence.
 
 Terms are runs of five bytes of the lower-cased text that stand out in toxic
-examples, so that inflected and compounded words count too. Every document is
+examples, so that inflected and compounded words count too. A run that a text
+repeats is a further term, as harmless texts hold some runs once that toxic ones
+hold many times. Every document is
 reduced once to the terms it holds; document frequencies come from all
 documents. The labelled examples form an inverted index in blocks of similar
 examples with the highest weight of each term per block. A search visits blocks
@@ -26,8 +28,11 @@ from velado.llm.words import text_buffers
 
 #: Labelled examples learned from (those of smallest hashed id), and terms kept: bounds on the index's size.
 EXAMPLES, TERMS = 20_000, 300
-#: A term must stand in so many toxic examples, and its chi-squared statistic must reach so much.
-LEAST_TOXIC, LEAST_CHI2, LEAST_LIFT = 5, 40.0, 4
+#: A term must stand in so many toxic examples, and be more than ``LEAST_RATIO`` times as frequent in toxic
+#: examples as in others, with a chi-squared statistic of so much.
+LEAST_TOXIC, LEAST_RATIO, LEAST_CHI2 = 5, 2, 12.0
+#: A run is a term of its own for 1, 2, 4 and 8 occurrences in a text.
+LEVELS = 4
 NEIGHBOURS, BLOCK = 15, 64
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -53,30 +58,43 @@ def _term_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def _leveled(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of the runs of some texts, with the text and the number of occurrences of each."""
+    own, counts = np.unique(codes << np.uint64(24) | owner.astype(np.uint64), return_counts=True)
+    reached = [np.flatnonzero(counts >= 1 << level) for level in range(LEVELS)]
+    terms = [own[at] >> np.uint64(24) | np.uint64(level << 40) for level, at in enumerate(reached)]
+    at = np.concatenate(reached)
+    return np.concatenate(terms), (own[at] & np.uint64((1 << 24) - 1)).astype(np.int64), counts[at]
+
+
 def _choose_terms(examples: DataFrame) -> np.ndarray:
-    """Terms that stand out in toxic examples (``text``, ``toxic``), by the chi-squared test."""
+    """Terms that stand out in toxic examples (``text``, ``toxic``), by the chi-squared test.
+
+    The test asks whether more of a term's examples are toxic than if toxic texts
+    held it ``LEAST_RATIO`` times as often as others, so it works for any share of
+    toxic examples.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
             for first, codes, owner in _term_runs(batch.column("text")):
-                own = np.unique(codes << np.uint64(24) | owner.astype(np.uint64))
-                is_toxic = toxic[first + (own & np.uint64((1 << 24) - 1)).astype(np.int64)]
-                terms, start, counts = np.unique(own >> np.uint64(24), return_index=True, return_counts=True)
-                hits = np.add.reduceat(is_toxic, start) if len(start) else is_toxic
+                terms, owner, _ = _leveled(codes, owner)
+                terms, place, counts = np.unique(terms, return_inverse=True, return_counts=True)
+                hits = np.bincount(place, toxic[first + owner], minlength=len(terms)).astype(np.int64)
                 columns = [pa.array(terms.view(np.int64)), pa.array(hits), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, names=["term", "hits", "n"])
 
     toxic, total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
         return np.zeros(0, dtype=np.uint64)
-    rate = toxic / total
+    rate = LEAST_RATIO * toxic / (LEAST_RATIO * toxic + total - toxic)
     chi2 = F.pow(F.col("hits") / F.col("n") - rate, F.lit(2)) * F.col("n") / (rate * (1 - rate))
     terms = (
         examples.mapInArrow(count, "term bigint, hits bigint, n bigint")
         .groupBy("term")
         .agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
-        .where((F.col("hits") >= LEAST_TOXIC) & (F.col("hits") >= LEAST_LIFT * rate * F.col("n")))
+        .where((F.col("hits") >= LEAST_TOXIC) & (F.col("hits") > rate * F.col("n")))
         .withColumn("chi2", chi2)
         .where(F.col("chi2") >= LEAST_CHI2)
         .orderBy(F.desc("chi2"), "term")
@@ -92,7 +110,7 @@ class Terms:
     def __init__(self, terms: np.ndarray) -> None:
         self.terms = terms
         self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self._slot(terms)] = True
+        self.maybe[self._slot(terms & np.uint64((1 << 40) - 1))] = True
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
@@ -100,15 +118,17 @@ class Terms:
 
     def held(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and number of occurrences of each term in each text, in that order."""
-        found = []
+        found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for first, codes, owner in _term_runs(texts):
             likely = self.maybe[self._slot(codes)]
-            codes, owner = codes[likely], owner[likely]
-            place = np.searchsorted(self.terms, codes)
-            known = self.terms[place.clip(max=len(self.terms) - 1)] == codes if len(codes) else likely[:0]
-            found.append((owner[known].astype(np.int64) + first) * TERMS + place[known])
-        own, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-        return own // TERMS, own % TERMS, counts
+            terms, owner, times = _leveled(codes[likely], owner[likely])
+            place = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+            known = self.terms[place] == terms
+            found.append((owner[known] + first) * TERMS + place[known])
+            counts.append(times[known])
+        own = np.concatenate(found)
+        order = np.argsort(own)
+        return own[order] // TERMS, own[order] % TERMS, np.concatenate(counts)[order]
 
 
 class Index:
@@ -161,8 +181,8 @@ class Index:
 
 def _calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of a rising curve from vote to the share of toxic examples around it."""
-    order = np.argsort(votes, kind="stable")
-    groups = [(float(votes[g].mean()), float(toxic[g].sum() + 0.5), len(g) + 1.0) for g in np.array_split(order, 20) if len(g)]
+    parts = [np.flatnonzero((votes * 20).astype(int).clip(max=19) == part) for part in range(20)]
+    groups = [(float(votes[g].mean()), float(toxic[g].sum() + 0.5), len(g) + 1.0) for g in parts if len(g)]
     merged: list[tuple[float, float, float]] = []
     for group in groups:  # neighbours that fall are pooled
         merged.append(group)
