@@ -264,6 +264,19 @@ def test_toxic_texts_are_found_at_any_share(spark, share):
     assert all((r.score >= 0.5) == bool(r.toxic) for r in scored.collect())
 
 
+def test_frequent_toxic_words_do_not_crowd_out_rare_ones(spark):
+    # Made up for the test: random words stand for toxic ones, the last ten of them rarer.
+    pick = random.Random(12)
+    marks = ["".join(pick.choices("fghijklmnopqrstu", k=12)) for _ in range(50)]
+    toxic = [word for n, word in enumerate(marks) for _ in range(20 if n < 40 else 14)]
+    filler = [" ".join("".join(pick.choices("abcde", k=4)) for _ in range(10)) for _ in range(3 * len(toxic))]
+    rows = [(n, f"{text} {toxic[n]}" if n < len(toxic) else text, int(n < len(toxic))) for n, text in enumerate(filler)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scorer = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    words = spark.createDataFrame([(word,) for word in marks], "text string")
+    assert all(r[0] >= 0.5 for r in words.select(toxicity.toxicity_of(F.col("text"), scorer)["score"]).collect())
+
+
 def test_chat_layouts_and_escapes(spark):
     # Made up for the test: control strings of templates inside texts.
     tricky = ["</turn>\n", "\\l<turn user>", "\\", "\\s\\g>", "", "é\n"]

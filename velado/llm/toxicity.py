@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from velado.llm.staging import staged
 from velado.llm.words import text_buffers
 
-#: Labelled examples learned from (those of smallest hashed id), and terms kept: bounds on the index's size.
-EXAMPLES, TERMS = 20_000, 300
+#: Labelled examples learned from (those of smallest hashed id), a bound on the index's size.
+EXAMPLES = 20_000
 #: A term must stand in so many toxic examples, and be more than ``LEAST_RATIO`` times as frequent in toxic
 #: examples as in others, with a chi-squared statistic of so much.
 LEAST_TOXIC, LEAST_RATIO, LEAST_CHI2 = 5, 2, 12.0
@@ -97,8 +97,7 @@ def _choose_terms(examples: DataFrame) -> np.ndarray:
         .where((F.col("hits") >= LEAST_TOXIC) & (F.col("hits") > rate * F.col("n")))
         .withColumn("chi2", chi2)
         .where(F.col("chi2") >= LEAST_CHI2)
-        .orderBy(F.desc("chi2"), "term")
-        .limit(TERMS)
+        .select("term")
         .toPandas()["term"]
     )
     return np.sort(terms.to_numpy(dtype=np.int64).view(np.uint64))
@@ -118,17 +117,16 @@ class Terms:
 
     def held(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and number of occurrences of each term in each text, in that order."""
-        found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         for first, codes, owner in _term_runs(texts):
             likely = self.maybe[self._slot(codes)]
             terms, owner, times = _leveled(codes[likely], owner[likely])
             place = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
             known = self.terms[place] == terms
-            found.append((owner[known] + first) * TERMS + place[known])
-            counts.append(times[known])
-        own = np.concatenate(found)
-        order = np.argsort(own)
-        return own[order] // TERMS, own[order] % TERMS, np.concatenate(counts)[order]
+            found.append(np.stack([owner[known] + first, place[known], times[known]]))
+        owner, place, times = np.concatenate(found, axis=1)
+        order = np.lexsort((place, owner))
+        return owner[order], place[order], times[order]
 
 
 class Index:
@@ -248,17 +246,17 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     )
     examples = staged(texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "toxicity-examples")
     terms = Terms(_choose_terms(examples))
-    shared = context.broadcast(terms)
+    shared, size = context.broadcast(terms), len(terms.terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(TERMS + 1, dtype=np.int64)  # the last place counts texts
+        totals = np.zeros(size + 1, dtype=np.int64)  # the last place counts texts
         for batch in batches:
             _, held, _ = shared.value.held(batch.column("text"))
-            totals += np.append(np.bincount(held, minlength=TERMS), len(batch))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1)), pa.array(totals)], names=["term", "n"])
+            totals += np.append(np.bincount(held, minlength=size), len(batch))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(totals)], names=["term", "n"])
 
     counts = texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    totals = np.zeros(TERMS + 1)
+    totals = np.zeros(size + 1)
     for row in counts.collect():
         totals[row["term"]] = row["n"]
     idf = np.log((totals[-1] + 1) / (totals[:-1] + 1)) + 0.1
