@@ -227,6 +227,13 @@ def test_languages_are_found_in_held_out_texts(spark):
         languages.train(train.where("false"))
 
 
+def test_languages_late_in_a_table_are_calibrated_too(spark):
+    # Made up for the test: all texts of one invented language stand before those of another.
+    rows = [("kato mika tomi " * 3, "aa")] * 5_000 + [("schung ersch unger " * 3, "bb")] * 50
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    assert np.isfinite(model.value.limits).all()
+
+
 def test_toxic_words_are_learned_and_the_search_is_exact(spark):
     # Made up for the test: "grumf" and its forms stand for toxic words.
     pick = random.Random(11)

@@ -22,8 +22,8 @@ from pyspark.sql.window import Window
 
 #: Characters of a run, and runs a model holds per language, the most frequent first (a bound on its size).
 ORDER, RUNS_PER_LANGUAGE = 4, 400_000
-#: Training texts on which the score and the limit of rejection are calibrated.
-CALIBRATION_TEXTS = 4_000
+#: Values tried for the sharpness of chances.
+SHARPNESS = np.geomspace(1, 256, 25)
 #: Name of the language of a text without letters.
 UNDETERMINED = "und"
 
@@ -168,23 +168,28 @@ class Model:
         odds = np.exp(-sharpness * (entropies - entropies.min(axis=1, keepdims=True)))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def calibrate(self, entropies: np.ndarray, languages: list[str]) -> None:
-        """Set the sharpness of chances, and per language the entropy that 99.5 % of its texts stay under.
+    def fit(self, texts: list[str | None], languages: list[str]) -> list[dict | None]:
+        """Entropy of each text under its own language, and the loss of its chance at each sharpness; null without letters."""
+        entropies, letters = self.entropies(texts)
+        places = {lang: n for n, lang in enumerate(self.languages)}
+        truth, rows = np.array([places.get(lang, -1) for lang in languages], dtype=int), np.arange(len(languages))
+        losses = np.column_stack([-np.log(self.chances(entropies, s)[rows, truth] + 1e-12) for s in SHARPNESS])
+        fits = zip(entropies[rows, truth].tolist(), losses.tolist(), letters & (truth >= 0), strict=True)
+        return [{"entropy": entropy, "losses": loss} if known else None for entropy, loss, known in fits]
 
-        The sharpness is the lowest whose chances explain the true languages
-        nearly as well as any.
-        """
-        truth = np.array([self.languages.index(lang) for lang in languages])
-        rows, steps = np.arange(len(truth)), np.geomspace(1, 256, 25)
-        losses = np.array([-np.log(self.chances(entropies, s)[rows, truth] + 1e-12).mean() for s in steps])
-        self.sharpness = float(steps[np.flatnonzero(losses <= losses.min() + 0.01)[0]])
-        for n in set(truth.tolist()):
-            self.limits[n] = np.quantile(entropies[truth == n, n], 0.995)
+    def calibrate(self, limits: dict[str, float], losses: np.ndarray) -> None:
+        """Set the limit of each language, and the lowest sharpness whose mean loss is nearly as low as any."""
+        self.sharpness = float(SHARPNESS[np.flatnonzero(losses <= losses.min() + 0.01)[0]])
+        for lang, limit in limits.items():
+            self.limits[self.languages.index(lang)] = limit
 
 
 def train(texts: DataFrame) -> Broadcast:
     """Estimate the models from ``texts`` (``text``, ``lang``) and send them to the executors.
 
+    All texts also set the sharpness of scores and, per language, the entropy
+    that 99.5 % of its texts stay under, so neither depends on the order of rows.
+
     Rows with a null language or text are left out; without any row left there
     is no language to choose from and a ``ValueError`` is raised.
     """
@@ -200,15 +205,20 @@ def train(texts: DataFrame) -> Broadcast:
     context = texts.sparkSession.sparkContext
     raw = context.broadcast(model)
 
-    @F.arrow_udf("array<double>")
-    def entropies(values: pa.Array) -> pa.Array:
-        found, letters = raw.value.entropies(values.to_pylist())
-        return pa.array([row if has else None for row, has in zip(found.tolist(), letters, strict=True)], pa.list_(pa.float64()))
-
-    sample = texts.limit(CALIBRATION_TEXTS).select("lang", entropies("text").alias("found")).toPandas().dropna()
-    sample = sample[sample["lang"].isin(model.languages)]
-    if len(sample):
-        model.calibrate(np.stack(sample["found"].to_list()), sample["lang"].tolist())
+    @F.arrow_udf("entropy double, losses array<double>")
+    def fit(values: pa.Array, langs: pa.Array) -> pa.Array:
+        kind = pa.struct([("entropy", pa.float64()), ("losses", pa.list_(pa.float64()))])
+        return pa.array(raw.value.fit(values.to_pylist(), langs.to_pylist()), kind)
+
+    fits = texts.select("lang", fit("text", "lang").alias("fit")).select("lang", "fit.*")
+    rounded = F.ceil(F.col("entropy") * 1_000) / 1_000  # few distinct values, so that the exact percentile stays small
+    sums = [F.sum(F.col("losses")[n]) for n in range(len(SHARPNESS))]
+    limit = F.percentile(rounded, F.lit(0.995)).alias("limit")
+    found = fits.groupBy("lang").agg(limit, F.count("entropy").alias("n"), F.array(*sums).alias("losses"))
+    rows = [row for row in found.orderBy("lang").collect() if row["n"]]  # others have no text with a letter
+    if rows:
+        losses = np.sum([row["losses"] for row in rows], axis=0) / sum(row["n"] for row in rows)
+        model.calibrate({row["lang"]: row["limit"] for row in rows}, losses)
     return context.broadcast(model)
 
 
