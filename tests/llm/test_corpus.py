@@ -217,7 +217,7 @@ def test_languages_are_found_in_held_out_texts(spark):
 
     train = spark.createDataFrame([(text(x), x) for x in sounds for _ in range(40)] + [(None, "aa"), ("x", None)], "text string, lang string")
     model = languages.train(train)
-    test = [(text(x), x) for x in sounds for _ in range(20)] + [("", "und"), (None, "und"), ("12 !", "und")]
+    test = [(text(x), x) for x in sounds for _ in range(20)] + [("", "und"), (None, "und"), ("12 !", "und"), ("😀 12 🚀🚀", "und")]
     rows = spark.createDataFrame(test, "text string, lang string").select("lang", languages.language_of(F.col("text"), model).alias("p")).collect()
     assert all(r.p.language == r.lang and 0 <= r.p.score <= 1 for r in rows)
     strange = spark.createDataFrame([("ξενη γλωσσα εδω",)], "text string").select(languages.language_of(F.col("text"), model)["accepted"])

@@ -29,8 +29,12 @@ UNDETERMINED = "und"
 
 _DISCOUNT, _ALPHABET = 0.75, 1 << 16
 _SLICE_CHARACTERS = 1 << 20
+_POINTS = 0x110000
+#: Letter of each code point, a space for all others; letters beyond the alphabet count as its last one.
 _letters = np.fromiter(
-    (ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(_ALPHABET)), dtype=np.uint64, count=_ALPHABET
+    (min(ord(c.lower()[0]), _ALPHABET - 1) if (c := chr(i)).isalpha() else 32 for i in range(_POINTS)),
+    dtype=np.uint64,
+    count=_POINTS,
 )
 _letters[0] = 0  # stands before a text
 
@@ -54,7 +58,7 @@ def character_runs(texts: list[str | None]) -> Iterator[Runs]:
         pad = "\0" * (ORDER - 1)
         joined = "".join(pad + (t or "").replace("\0", " ") for t in texts[first:last])
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
-        letters = np.where(points < _ALPHABET, _letters[points % _ALPHABET], np.uint64(_ALPHABET - 1))
+        letters = _letters[points]
         keep = np.ones(len(letters), dtype=bool)
         keep[1:] = (letters[1:] != 32) | ((letters[:-1] != 32) & (letters[:-1] != 0))
         letters = letters[keep]
