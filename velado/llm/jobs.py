@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from velado.llm import benchmark_leaks, byte_bpe, chat, languages, toxicity
 from velado.llm.near_duplicates import near_duplicates
+from velado.llm.repair import repair_conversations
+from velado.llm.repeated_lines import drop_repeated_lines
 from velado.llm.repeats import remove_repeats
 from velado.llm.shards import pack_shards
 from velado.llm.similar_vectors import similar_vectors
@@ -146,3 +148,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(_table(spark, folder, "documents"), window=20).select(
         "doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that at least five documents share, and a digest of the text without them."""
+    return drop_repeated_lines(_table(spark, folder, "documents"), least_length=40, least_documents=5).select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repaired_conversations(rows: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of its turns after the repair."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(rows).select(
+        "conv_id",
+        "gaps",
+        "blank",
+        "duplicate",
+        "truncated",
+        "illegal",
+        "cost",
+        "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
