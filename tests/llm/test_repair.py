@@ -75,6 +75,9 @@ ROWS = [
     (4, 2, None, "No role."),
     (4, 2, "assistant", None),
     (None, 1, "user", "No conversation."),
+    (5, 1, "user", "Cut off"),
+    (5, 1, "user", "Cut off"),
+    (5, 2, "assistant", "Yes."),
 ]
 
 
@@ -87,6 +90,7 @@ def test_rows(spark):
         2: (0, 1, 0, 0, 0, 4, "D"),
         3: (0, 0, 0, 0, 0, 0, ""),
         4: (0, 1, 0, 0, 2, 7, "KRD"),
+        5: (0, 0, 1, 1, 1, 7, "KDK"),
         None: (0, 0, 0, 0, 0, 3, "KI"),
     }
     repaired = {k: [tuple(t) for t in r.repaired] for k, r in found.items()}

@@ -150,12 +150,13 @@ def _initial(role: Column) -> Column:
 
 
 def _faults(rows: DataFrame) -> DataFrame:
-    """Turns with their first fault: ``blank``, ``duplicate``, ``truncated`` or none."""
+    """Turns with ``copy``, which counts equal ones, and their first fault: ``blank``, ``duplicate``, ``truncated`` or none."""
     text = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
     same = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
+    rows = rows.withColumn("copy", F.row_number().over(same))
     fault = (
         F.when(text == "", "blank")
-        .when(F.row_number().over(same) > 1, "duplicate")
+        .when(F.col("copy") > 1, "duplicate")
         .when(~F.substring(text, -1, 1).isin(".", "!", "?"), "truncated")
     )
     return rows.withColumn("fault", fault)
@@ -198,7 +199,7 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
     named = F.col("role").isNotNull() | F.col("text").isNotNull()
     cells = [F.when(named, F.coalesce(c, F.lit(""))).alias(c) for c in ("role", "text")]
     rows = _faults(rows.select("conv_id", "turn", *cells).repartition("conv_id"))
-    turn = F.when(F.col("text").isNotNull(), F.struct("turn", "role", "text", "fault"))
+    turn = F.when(F.col("text").isNotNull(), F.struct("turn", "role", "text", "copy", "fault"))
     numbers = F.when(F.col("text").isNotNull(), F.col("turn"))
     found = rows.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
