@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from velado.functions import checks
 from velado.operators import detect as D
 from velado.operators.lexicon import find_terms
+from velado.operators.names import find_names, train_names
 from velado.plans.common import table
 
 # Support-ticket references: a user-defined detector as a policy would declare it.
@@ -95,3 +96,9 @@ def detect_named_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     notes = table(spark, base_dir, "case_notes")
     lexicon = table(spark, base_dir, "place_lexicon")
     return find_terms(notes, "body", lexicon, keep=["note_id"])
+
+
+def detect_named_entities_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names of persons, places and organizations in notes, by a model trained on marked notes."""
+    model = train_names(table(spark, base_dir, "note_annotations"), "text_id", "body", "spans")
+    return find_names(table(spark, base_dir, "case_notes"), "body", model, keep=["note_id"])
