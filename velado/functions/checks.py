@@ -148,11 +148,15 @@ def parse_amount(text: Column) -> Column:
     return _amount_text(text).try_cast("decimal(38,6)")
 
 
-def parse_amount_units(text: Column) -> Column:
+def parse_amount_units(text: Column, most_digits: int | None = None) -> Column:
     """Whole units of :func:`parse_amount` as decimal(38, 0), exact for any
     number of fraction digits; enough to place a non-negative amount in an
-    integer-width range."""
-    return F.substring_index(_amount_text(text), ".", 1).try_cast("decimal(38,0)")
+    integer-width range. Amounts written with more than ``most_digits`` digits
+    before the point give NULL."""
+    units = F.substring_index(_amount_text(text), ".", 1)
+    if most_digits is not None:
+        units = F.when(F.length(units) <= most_digits, units)
+    return units.try_cast("decimal(38,0)")
 
 
 def band_bounds(amount: Column, width: int) -> Column:

@@ -57,19 +57,6 @@ def hashed_order_sample(df: DataFrame, n: int, key_col: str, key: bytes | str, s
     return df.orderBy(rank, F.col(key_col)).limit(n)
 
 
-def bernoulli_sample(df: DataFrame, key_col: str, fraction: float, key: bytes | str, salt: str = "sample") -> DataFrame:
-    """Rows whose keyed hash of the row key falls in the first ``fraction`` of
-    the hash range: a deterministic sample that needs no shuffle, keeps all
-    copies of a row together and is the same on every run."""
-    from velado.functions.tokens import keyed_hash
-
-    if fraction >= 1.0:
-        return df
-    h = keyed_hash(canonical_text(df, key_col), key, salt)
-    bucket = F.conv(F.substring(h, 1, 8), 16, 10).cast("long")
-    return df.where(bucket < F.lit(int(fraction * 0xFFFFFFFF)))
-
-
 # ------------------------------------------------------------------ cells
 
 

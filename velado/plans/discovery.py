@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velado.functions.tokens import keyed_hash, shape_token
 from velado.operators import detect as D
 from velado.operators import discover as X
+from velado.operators.nested import nested_cells
 from velado.operators.protect import apply_policy
+from velado.operators.samples import cells_below, cells_per_column, sample_columns
 from velado.plans.common import DEMO_KEY, table
 from velado.policy import Policy, Recognizer
 from velado.sources.files import csv_sink, parquet_sink
-from velado.sources.scratch import scratch_dir
+from velado.sources.scratch import scratch_dir, written
 
 SAMPLE_SIZE = 1000
+#: Tables searched together.
+CATALOG = ("account_holders", "account_movements", "attr_values", "case_notes")
 # The catch-all user detector of the shipped EAV base policy, and a weak one
 # that the score threshold must drop.
 CUSTOM_USER = D.regex_detector("custom_user", ".*", 0.5)
@@ -30,13 +36,6 @@ MOVEMENT_POLICY = Policy(
 )
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write a small result once and read it back, so that checks on it repeat no scan."""
-    path = scratch_dir(df.sparkSession, name)
-    parquet_sink(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _holder_detectors() -> list[D.Detector]:
     return [D.rut(), D.email(), D.vehicle_plate(), D.bank_account()]
 
@@ -104,7 +103,7 @@ def discover_policy_recognizers(spark: SparkSession, base_dir: str) -> DataFrame
     cards keep their shape. The anonymize job must accept the rules as they are."""
     movements = table(spark, base_dir, "account_movements")
     detectors = X.policy_detectors(MOVEMENT_POLICY, [D.email(), D.credit_card(), D.ip_address()])
-    rules = _written(X.propose_rules(movements, detectors, min_ratio=0.1, shape_entities=["CREDIT_CARD"]), "rules")
+    rules = written(X.propose_rules(movements, detectors, min_ratio=0.1, shape_entities=["CREDIT_CARD"]), "rules")
     apply_policy(movements, X.rules_policy(rules, detectors), DEMO_KEY)
     return rules
 
@@ -138,7 +137,7 @@ def catalog_pii_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells holding personal data per table, column and entity, in one job."""
     dets = [D.rut(), D.email(), D.vehicle_plate()]
     parts = []
-    for name in ("account_holders", "account_movements", "attr_values", "case_notes"):
+    for name in CATALOG:
         stats = X.column_entity_stats(X.candidate_cells(table(spark, base_dir, name)), dets, None)
         parts.append(stats.select(F.lit(name).alias("table_name"), "column_name", "entity", "cells_with", "hits", "cells"))
     out = parts[0]
@@ -155,6 +154,13 @@ def catalog_pii_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def nested_pii_inventory(records: DataFrame) -> DataFrame:
+    """Cells holding personal data per path of nested payment records; ``detalle`` holds JSON text."""
+    cells = nested_cells(records, json_columns=["detalle"])
+    stats = X.column_entity_stats(cells, [D.rut(), D.email(), D.credit_card()], None, group=["path"])
+    return stats.select("path", "entity", *(F.col(c).cast("bigint").alias(c) for c in ("cells", "cells_with", "hits")))
+
+
 def residual_findings(df: DataFrame, detectors: list[D.Detector]) -> DataFrame:
     """``(column_name, entity, hits)`` still found in a (protected) table."""
     return X.entity_counts(X.candidate_cells(df), detectors, None).select("column_name", "entity", "hits")
@@ -173,34 +179,42 @@ def residual_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
             for c in h.columns
         ]
     )
-    found = _written(residual_findings(protected, [D.rut(), D.email(), D.bank_account()]), "residual-findings")
+    found = written(residual_findings(protected, [D.rut(), D.email(), D.bank_account()]), "residual-findings")
     leaks = found.where(F.col("column_name").isin("rut_cliente", "email", "nombre") & (F.col("entity") == "EMAIL_ADDRESS"))
     if leaks.limit(1).count() > 0:
         raise RuntimeError("a protected column still holds e-mail addresses")
     return found
 
 
+#: Standard deviations that the allowed error of a sampled ratio spans.
+SAMPLE_DEVIATIONS = 6
+
+
 def sampled_pii_ratio_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of holder cells per column that hold a national ID number or an
-    e-mail address, estimated from a keyed-hash sample of the rows.
+    e-mail address, estimated from a sample of each column's filled cells.
 
     A ratio may be off by 5 % of itself or by 0.005, whichever is more. That is
-    hardest to meet at a ratio of 0.1, which fixes the rows needed from an
-    endless table; a finite one needs fewer, and always less than all."""
+    hardest to meet at a ratio of 0.1, which fixes the cells needed from an
+    endless column; a finite one needs fewer, and always less than all."""
     h = table(spark, base_dir, "account_holders")
-    total = h.count()
     needed = SAMPLE_DEVIATIONS**2 * 0.1 * 0.9 / 0.005**2
-    fraction = needed / (needed + total)
-    sample = X.bernoulli_sample(h, "holder_id", fraction, DEMO_KEY)
-    cells = X.candidate_cells(sample)
+    shares = {column: needed / (needed + n) for column, n in cells_per_column(h).items() if n}
+    if not shares:
+        return spark.createDataFrame([], "column_name string, ratio double")
+    cells = cells_below(h, "holder_id", DEMO_KEY, "ratio", shares)
     flagged = D.any_match(F.col("cell"), [D.rut(), D.email()])
-    return cells.groupBy("column_pos", "column_name").agg(F.avg(flagged.cast("double")).alias("ratio")).orderBy(
-        "column_pos"
-    ).select("column_name", "ratio")
+    return cells.groupBy("column_name").agg(F.avg(flagged.cast("double")).alias("ratio"))
 
 
-#: Standard deviations that the allowed error of a sampled ratio spans.
-SAMPLE_DEVIATIONS = 6
+def sample_catalog_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same number of filled cells from every column of four tables; rows are known by their first column."""
+    samples = []
+    for name in CATALOG:
+        df = table(spark, base_dir, name)
+        cells = sample_columns(df, df.columns[0], SAMPLE_SIZE, DEMO_KEY, name)
+        samples.append(cells.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, samples)
 
 
 def discover_and_apply(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from velado.functions.text import canonical_text
 from velado.functions.tokens import DEFAULT_DOMAIN, keyed_hash, salted_hash, shape_token
+from velado.operators.release import report_counts
+from velado.operators.standins import replace_terms, restore_terms, stand_ins
 from velado.plans.common import DEMO_KEY, table
 
 # The same answer computed on the plain keys: pseudonymizing both keys under one
@@ -105,3 +107,17 @@ def segment_revenue(orders: DataFrame, customers: DataFrame, key: bytes | str) -
 def pseudonymized_segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and buyers per market segment from pseudonymized keys only."""
     return segment_revenue(table(spark, base_dir, "orders"), table(spark, base_dir, "customer"), DEMO_KEY)
+
+
+def dictionary_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communes of customers replaced by other real places, and found again from these.
+
+    Writes a report of how many values the dictionary of places does not hold."""
+    places = table(spark, base_dir, "place_lexicon").where("entity = 'LOCATION'")
+    holders = table(spark, base_dir, "account_holders").select("holder_id", "comuna")
+    pairs = stand_ins(places, "term", DEMO_KEY, "Capa_Gold")
+    hidden = replace_terms(holders, "comuna", pairs, "comuna_token")
+    missing = F.col("comuna_token").isNull()
+    counts = hidden.agg(F.count_if(missing & (F.col("comuna") != "")), F.count_if(~missing)).first()
+    report_counts(spark, "dictionary-tokens", {"outside_dictionary": counts[0], "replaced": counts[1]})
+    return restore_terms(hidden.drop("comuna"), "comuna_token", pairs, "comuna_restored")
