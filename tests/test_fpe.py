@@ -65,6 +65,13 @@ def test_ff3_round_trip_and_tweak_separation(spark):
     assert sum(r["a"] != r["b"] for r in encrypted) == len(encrypted)
 
 
+def test_ff3_published_sample(spark):
+    key, halves = bytes.fromhex("2DE79D232DF5585D68CE47882AE256D6"), ff3_tweak(bytes.fromhex("CBD09280979564"))
+    df = spark.createDataFrame([("3992520240",)], "v string")
+    sealed = df.select(ff3_encrypt(F.col("v"), key, halves).alias("c"))
+    assert tuple(sealed.select("c", ff3_decrypt(F.col("c"), key, halves)).first()) == ("8901801106", "3992520240")
+
+
 def test_ff1_is_a_permutation_of_a_small_domain(spark):
     values = spark.range(0, 20000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("v"))
     enc = values.select(ff1_encrypt(F.col("v"), KEY, b"").alias("c"))

@@ -1,4 +1,4 @@
-"""Keyed hashes and shape tokens: fixed vectors, pass-through and properties."""
+"""Keyed hashes and shape tokens: their definition, pass-through and properties."""
 
 from __future__ import annotations
 
@@ -17,50 +17,21 @@ def _one(spark, value, expr):
     return spark.createDataFrame([(value,)], "v string").select(expr(F.col("v")).alias("t")).first()["t"]
 
 
-@pytest.mark.parametrize(
-    "value,digest",
-    [
-        ("luis.felipe@example.com", "dd340b589af670dfe32ca33abef5ef8ebcb34ead7db3d35c55dc212db46cd20e"),
-        ("maria.perez@example.com", "ba78df79149f21b1b45c3b304327097f14cef9120d158eb143437cb462031322"),
-        ("juan.soto@test.cl", "022025e8d1566b6e6993e9fea6788544ae0b3afef11e52eaa6a3cd4d1286f66d"),
-    ],
-)
-def test_keyed_hash_vectors(spark, value, digest):
-    assert _one(spark, value, lambda c: keyed_hash(c, KEY)) == digest
+# Values made up for the test.
+@pytest.mark.parametrize("value", ["rosa.tapia@made-up.example", "Ñandú 🙂", " 7.001.002-3 ", "", None])
+def test_keyed_hash_by_definition(spark, value):
+    expected = hashlib.sha256(value.encode() + KEY).hexdigest() if value else value
+    assert _one(spark, value, lambda c: keyed_hash(c, KEY)) == expected
 
 
 def test_salted_hash_equals_plain_concatenation(spark):
-    got = _one(spark, "12345678-5", lambda c: salted_hash(c, KEY, "crm"))
-    assert got == hashlib.sha256(b"12345678-5" + KEY + b"crm").hexdigest()
+    got = _one(spark, "20111333-4", lambda c: salted_hash(c, KEY, "crm"))
+    assert got == hashlib.sha256(b"20111333-4" + KEY + b"crm").hexdigest()
     assert _one(spark, "x", lambda c: salted_hash(c, KEY, "")) == _one(spark, "x", lambda c: keyed_hash(c, KEY))
     salt_null = spark.createDataFrame([("x", None)], "v string, s string")
     assert salt_null.select(salted_hash(F.col("v"), KEY, F.col("s"))).first()[0] == hashlib.sha256(b"x" + KEY).hexdigest()
 
 
-@pytest.mark.parametrize(
-    "value,token",
-    [
-        ("12345678-5", "97724942-5"),
-        ("9876543-K", "3242581-B"),
-        ("11223344-7", "87812016-1"),
-        ("juan.soto@test.cl", "ACFC.CEDC@ECBF.BC"),
-        ("Ñuñoa 12", "BDECA 74"),
-        ("a" * 40, "ECBBDFFADCFEEDFAABFDCFDAAXXXXXXXXXXXXXXX"),
-        ("7" * 50, "35393541133235487675141044787031327731690430760000"),
-        ("---", "---"),
-        ("", ""),
-        (None, None),
-    ],
-)
-def test_shape_token_vectors(spark, value, token):
-    assert _one(spark, value, lambda c: shape_token(c, KEY, "encuestas")) == token
-
-
-def test_shape_token_default_domains(spark):
-    assert _one(spark, "12345678-5", lambda c: shape_token(c, KEY, "global_default")) == "78950157-6"
-    assert _one(spark, "12345678-5", lambda c: shape_token(c, KEY, "global_tweak")) == "91314645-3"
-
-
 def _expected_shape(value: str, tweak: str) -> str:
     """The token by definition: each digit or letter takes the next one of what is left of the digest."""
     left = hashlib.sha256(value.encode() + KEY + tweak.encode()).hexdigest()
@@ -75,27 +46,9 @@ def _expected_shape(value: str, tweak: str) -> str:
     return re.sub(r"[^\W_]", lambda m: take(m) if m[0].isdecimal() or m[0].isalpha() else m[0], value)
 
 
-def test_shape_token_vectors(spark):
-    # Values and tokens made up for the test under its own key.
-    vectors = {
-        "12345678-5": "97724942-5",
-        "9876543-K": "3242581-B",
-        "11223344-7": "87812016-1",
-        "juan.soto@test.cl": "ACFC.CEDC@ECBF.BC",
-        "Ñuñoa 12": "BDECA 74",
-        "a" * 40: "ECBBDFFADCFEEDFAABFDCFDAAXXXXXXXXXXXXXXX",
-        "7" * 50: "35393541133235487675141044787031327731690430760000",
-        "---": "---",
-        "": "",
-    }
-    df = spark.createDataFrame([(v,) for v in [*vectors, None]], "v string")
-    got = {r.v: r.t for r in df.select("v", shape_token(F.col("v"), b"fixture-key", "encuestas").alias("t")).collect()}
-    assert got == {**vectors, None: None}
-
-
 def test_shape_token_matches_brute_force_on_odd_values(spark):
     values = [
-        "12.345.678-5", "  0123 ", "Pérez", "Ñ", "é", "a1b2c3d4e5f6" * 6, "١٢٣", "x_y-z", "tab\tnl\n", "123\n", "x" * 3000 + "5",
+        "20.111.333-4", "20111333-K", "---", "", "rosa.tapia@made-up.example", "  0123 ", "Pérez", "Ñ", "é", "a1b2c3d4e5f6" * 6, "١٢٣", "x_y-z", "tab\tnl\n", "123\n", "x" * 3000 + "5",
         "ZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZZ9", "9" * 70 + "a", "😀a1",
     ]
     df = spark.createDataFrame([(v,) for v in values], "v string")

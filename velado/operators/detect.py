@@ -338,5 +338,5 @@ def any_match(text: Column, detectors: Sequence[Detector]) -> Column:
 
 
 def matches_whole(text: Column, det: Detector) -> Column:
-    """True when ``text`` as stored is one match of ``det`` (anchored patterns)."""
-    return F.when(text.isNotNull(), text.rlike(det.java_pattern))
+    """True when ``text`` as stored, a line feed at its end included, is one match of ``det``."""
+    return F.when(text.isNotNull(), text.rlike(rf"\A(?:{det.java_pattern})\z"))

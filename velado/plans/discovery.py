@@ -122,14 +122,13 @@ def eav_discover_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     attr = F.trim(F.upper("attr_name"))
     cells = av.select(attr.alias("attribute"), F.col("value").alias("cell")).where(F.col("cell").isNotNull())
     stats = X.column_entity_stats(cells, [D.rut(), D.email(), D.vehicle_plate()], None, group=["attribute"])
-    best = X.dominant_entity(stats.select("attribute", "entity", "hits", "cells"), group=["attribute"])
-    cells_per_attr = stats.groupBy("attribute").agg(F.max("cells").alias("cells"))
-    return best.join(cells_per_attr, "attribute").select(
+    best = F.min_by(F.struct("cells", "entity", "hits"), F.struct(-F.col("hits"), "entity")).alias("best")
+    return stats.groupBy("attribute").agg(best).select(
         "attribute",
-        F.col("cells").cast("long").alias("cells"),
-        "entity",
-        F.col("hits").cast("long").alias("hits"),
-        X.proposed_method(F.col("entity")).alias("anonymization"),
+        F.col("best.cells").cast("long").alias("cells"),
+        "best.entity",
+        F.col("best.hits").cast("long").alias("hits"),
+        X.proposed_method(F.col("best.entity")).alias("anonymization"),
     )
 
 
