@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from velado.llm.filters import key_filter, may_hold
 from velado.llm.near_duplicates import linked_sets, near_duplicates
 from velado.llm.repeats import remove_repeats
 from velado.llm.shards import pack_shards
-from velado.llm.similar_vectors import similar_vectors
+from velado.llm.similar_vectors import close_pairs, similar_vectors
 from velado.llm.token_counts import token_count
 
 SCHEMA = "doc_id bigint, text string, id string, shard string, grp string"
@@ -167,6 +168,16 @@ def test_similar_vectors_equal_brute_force(spark):
     assert similar_vectors(frame.where("false"), 0.93).collect() == []
 
 
+def test_pairs_of_nearly_equal_vectors_fit_in_memory():
+    rows = np.random.default_rng(1).normal(1, 0.01, (2_048, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    tracemalloc.start()
+    i, j = close_pairs(rows, rows, np.linalg.eigh(rows.T @ rows)[1][:, ::-1], 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(i) == len(j) == 2_048**2 and peak < 500 << 20
+
+
 def test_shards_are_whole_balanced_and_gapless(docs):
     rows = pack_shards(docs, 4).collect()
     assert Counter(r.id for r in rows) == Counter(i for i, _ in _texts())
@@ -227,6 +238,38 @@ def test_languages_are_found_in_held_out_texts(spark):
         languages.train(train.where("false"))
 
 
+@pytest.mark.parametrize("runs", [400_000, 20])
+def test_language_models_equal_the_formula_over_all_runs(spark, monkeypatch, runs):
+    monkeypatch.setattr(languages, "RUNS_PER_LANGUAGE", runs)
+    pick = random.Random(14)
+    texts = ["".join(pick.choices("abcd ", [9, 5, 2, 1, 3], k=40)).strip() for _ in range(50)]
+    model = languages.train(spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")).value
+    padded = ["\0\0\0" + " ".join(t.split()) for t in texts]
+    counts = [Counter(t[i - 3 : i + 1] for t in padded for i in range(3, len(t)))]
+    for _ in range(3):
+        counts.append(Counter(run[1:] for run in counts[-1]))
+
+    def chance(run: str) -> float:
+        if not run:
+            return 1 / (1 << 16)
+        level = counts[4 - len(run)]
+        following = [n for r, n in level.items() if r[:-1] == run[:-1]]
+        if not following:
+            return chance(run[1:])
+        return (max(level[run] - 0.75, 0) + 0.75 * len(following) * chance(run[1:])) / sum(following)
+
+    wanted = ["".join(r) for r in itertools.product("abcdx", repeat=4)]
+    codes = np.array([int.from_bytes(r.encode("utf-16-be")) for r in wanted], dtype=np.uint64)
+    found = np.exp(model._log_probabilities(codes)[:, 0])
+    if runs > 20:
+        assert np.allclose(found, [chance(r) for r in wanted])
+    # Whatever is sent along, the chances of all characters add up to one.
+    for before in ("abc", "dxa", "\0\0\0"):
+        start = int.from_bytes(before.encode("utf-16-be")) << 16
+        assert np.isclose(np.exp(model._log_probabilities(np.arange(1 << 16, dtype=np.uint64) + np.uint64(start))).sum(), 1)
+    assert all(len(level.runs) <= runs for level in model.levels[0])
+
+
 def test_languages_late_in_a_table_are_calibrated_too(spark):
     # Made up for the test: all texts of one invented language stand before those of another.
     rows = [("kato mika tomi " * 3, "aa")] * 5_000 + [("schung ersch unger " * 3, "bb")] * 50

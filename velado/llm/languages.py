@@ -10,7 +10,9 @@ model back off to shorter ones.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Characters of a run, and runs a model holds per language, the most frequent first (a bound on its size).
+from velado.llm.staging import staged
+
+#: Characters of the longest runs, and runs of each length that a model sent to the workers holds per language.
 ORDER, RUNS_PER_LANGUAGE = 4, 400_000
 #: Values tried for the sharpness of chances.
 SHARPNESS = np.geomspace(1, 256, 25)
@@ -99,6 +103,38 @@ def _run_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
+def _shares(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney estimates from all runs: ``lang``, ``length``, ``run``, ``n`` and the discounted ``share``.
+
+    The longest runs count how often they occur, shorter ones how many characters may stand before them.
+    The share is that of the last character among those that follow the ones before it."""
+    found = []
+    for length in range(ORDER, 0, -1):
+        counts = staged(counts, f"runs-{length}")
+        following = Window.partitionBy("lang", F.shiftrightunsigned("run", 16))  # at most the alphabet
+        share = (F.col("n") - _DISCOUNT) / F.sum("n").over(following)
+        found.append(counts.select("lang", F.lit(length).alias("length"), "run", "n", share.alias("share")))
+        shorter = F.col("run").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))
+        counts = counts.groupBy("lang", shorter.alias("run")).agg(F.count("*").alias("n"))
+    return staged(reduce(DataFrame.unionByName, found), "run-shares")
+
+
+def _frequent(shares: DataFrame) -> DataFrame:
+    """Without the rarest runs of each language and length that has more than ``RUNS_PER_LANGUAGE``.
+
+    Runs go by powers of two of their counts, so only these are sorted."""
+    power = F.floor(F.log2("n")).alias("power")
+    sizes = defaultdict(list)
+    for row in shares.groupBy("lang", "length", power).count().orderBy(F.desc("power")).collect():
+        sizes[row["lang"], row["length"]].append((row["power"], row["count"]))
+    for (lang, length), powers in sizes.items():
+        held = np.cumsum([count for _, count in powers])
+        if held[-1] > RUNS_PER_LANGUAGE:
+            least = 2 ** (powers[int((held <= RUNS_PER_LANGUAGE).sum())][0] + 1)
+            shares = shares.where(~((F.col("lang") == lang) & (F.col("length") == length) & (F.col("n") < least)))
+    return shares
+
+
 class _Level(NamedTuple):
     """Runs of one length with the discounted share of each, and what each context leaves to shorter runs."""
 
@@ -108,20 +144,15 @@ class _Level(NamedTuple):
     left: np.ndarray
 
 
-def _levels(codes: np.ndarray, counts: np.ndarray) -> list[_Level]:
-    """Kneser-Ney estimates from the longest runs down; shorter runs count what may stand before them."""
-    levels = []
-    for length in range(ORDER, 0, -1):
-        contexts, owner = np.unique(codes >> np.uint64(16), return_inverse=True)
-        total = np.bincount(owner, counts)
-        left = _DISCOUNT * np.bincount(owner) / total
-        levels.append(_Level(codes, (counts - _DISCOUNT) / total[owner], contexts, left))
-        if length > 1:
-            codes, counts = np.unique(codes & np.uint64((1 << 16 * (length - 1)) - 1), return_counts=True)
-    return levels
+def _level(runs: np.ndarray, share: np.ndarray) -> _Level:
+    """What the runs at hand do not take is left to shorter ones: the discount, and the shares of runs not sent along."""
+    contexts, owner = np.unique(runs >> np.uint64(16), return_inverse=True)
+    return _Level(runs, share, contexts, 1 - np.bincount(owner, share, len(contexts)))
 
 
 def _place(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
     place = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
     return place, keys[place] == wanted
 
@@ -132,18 +163,18 @@ def _probability(levels: list[_Level], codes: np.ndarray) -> np.ndarray:
     for length, level in zip(range(1, ORDER + 1), reversed(levels), strict=True):
         own = codes & np.uint64((1 << 16 * length) - 1)
         place, known = _place(level.contexts, own >> np.uint64(16))
-        result = np.where(known, level.left[place] * result, result)
+        result[known] *= level.left[place[known]]
         place, known = _place(level.runs, own)
-        result += np.where(known, level.share[place], 0)
+        result[known] += level.share[place[known]]
     return result
 
 
 class Model:
-    """Character models of several languages."""
+    """Character models of several languages, each given as the levels of its runs, the longest first."""
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
-        self.languages = sorted(counts)
-        self.levels = [_levels(*counts[lang]) for lang in self.languages]
+    def __init__(self, levels: dict[str, list[_Level]]) -> None:
+        self.languages = sorted(levels)
+        self.levels = [levels[lang] for lang in self.languages]
         self.runs = np.unique(np.concatenate([levels[0].runs for levels in self.levels]))
         self.logs = self._log_probabilities(self.runs).astype(np.float32)
         self.sharpness, self.limits = 1.0, np.full(len(self.languages), np.inf)
@@ -191,6 +222,9 @@ class Model:
 def train(texts: DataFrame) -> Broadcast:
     """Estimate the models from ``texts`` (``text``, ``lang``) and send them to the executors.
 
+    Shares are taken from the runs of all texts. Of a language with very many runs
+    the rarest are not sent along; their shares go to the shorter runs that they end with.
+
     All texts also set the sharpness of scores and, per language, the entropy
     that 99.5 % of its texts stay under, so neither depends on the order of rows.
 
@@ -198,14 +232,15 @@ def train(texts: DataFrame) -> Broadcast:
     is no language to choose from and a ``ValueError`` is raised.
     """
     texts = texts.where("lang is not null and text is not null").select("text", "lang")
-    best = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
-    counts = (
-        _run_counts(texts).withColumn("place", F.row_number().over(best)).where(F.col("place") <= RUNS_PER_LANGUAGE).toPandas()
-    )
-    if counts.empty:
+    table = _frequent(_shares(_run_counts(texts))).select("lang", "length", "run", "share").toPandas()
+    if table.empty:
         raise ValueError("no training text has a language")
-    rows = counts.sort_values("run", key=lambda runs: runs.to_numpy().view(np.uint64)).groupby("lang")
-    model = Model({str(k): (g["run"].to_numpy().view(np.uint64), g["n"].to_numpy()) for k, g in rows})
+    levels = {lang: [_level(np.zeros(0, np.uint64), np.zeros(0))] * ORDER for lang in table["lang"].unique()}
+    for (lang, length), rows in table.groupby(["lang", "length"]):
+        runs = rows["run"].to_numpy().view(np.uint64)
+        order = np.argsort(runs)
+        levels[lang][ORDER - length] = _level(runs[order], rows["share"].to_numpy()[order])
+    model = Model(levels)
     context = texts.sparkSession.sparkContext
     raw = context.broadcast(model)
 

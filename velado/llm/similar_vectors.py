@@ -25,6 +25,8 @@ from velado.llm.staging import staged
 
 #: Vectors of one block at most, on average; width of a block along the first component; coordinates added at a time.
 BLOCK_ROWS, BLOCK_WIDTH, STEP = 2_048, 0.25, 16
+#: Bytes of the vectors of all pairs that are compared at once.
+PAIR_BYTES = 32 << 20
 _SLACK = 1e-9
 
 
@@ -58,21 +60,37 @@ def _units(rows: np.ndarray) -> np.ndarray:
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, basis: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``left`` and ``right`` (unit vectors) whose inner product reaches ``threshold``."""
-    a, b = left @ basis, right @ basis
-    rest_a, rest_b = (np.sqrt(np.maximum(1 - np.cumsum(x * x, axis=1), 0)) for x in (a, b))
+    """Rows of ``left`` and ``right`` (unit vectors) whose inner product reaches ``threshold``.
+
+    Goes through ``left`` in slices, so that ``PAIR_BYTES`` hold the vectors of all pairs of a slice."""
+    b = right @ basis
+    rest_b = np.sqrt(np.maximum(1 - np.cumsum(b * b, axis=1), 0))
+    step = max(1, PAIR_BYTES // max(right.nbytes, 1))
+    found = []
+    for first in range(0, len(left), step):
+        part = left[first : first + step]
+        a = part @ basis
+        rest_a = np.sqrt(np.maximum(1 - np.cumsum(a * a, axis=1), 0))
+        i, j = _near_rows(a, b, rest_a, rest_b, threshold - _SLACK)
+        exact = np.einsum("ij,ij->i", part[i], right[j]) >= threshold
+        found.append((first + i[exact], j[exact]))
+    i, j = zip(*found) if found else ((), ())
+    return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in (i, j))
+
+
+def _near_rows(a: np.ndarray, b: np.ndarray, rest_a: np.ndarray, rest_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs whose inner product may reach ``least``; some dimensions at a time, and the norms of the rest bound what is left."""
     end = min(STEP, a.shape[1])
     sums = a[:, :end] @ b[:, :end].T
-    i, j = np.nonzero(sums + np.outer(rest_a[:, end - 1], rest_b[:, end - 1]) >= threshold - _SLACK)
+    i, j = np.nonzero(sums + np.outer(rest_a[:, end - 1], rest_b[:, end - 1]) >= least)
     sums = sums[i, j]
     while end < a.shape[1] and len(i):
         part = slice(end, end + STEP)
         end = min(end + STEP, a.shape[1])
         sums = sums + np.einsum("ij,ij->i", a[i, part], b[j, part])
-        keep = sums + rest_a[i, end - 1] * rest_b[j, end - 1] >= threshold - _SLACK
+        keep = sums + rest_a[i, end - 1] * rest_b[j, end - 1] >= least
         i, j, sums = i[keep], j[keep], sums[keep]
-    exact = np.einsum("ij,ij->i", left[i], right[j]) >= threshold
-    return i[exact], j[exact]
+    return i, j
 
 
 def similar_vectors(
