@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 import tracemalloc
 from collections import Counter
 
@@ -14,13 +15,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from velado.llm import benchmark_leaks, byte_bpe, chat, languages, toxicity
-from velado.llm.components import connected_components, local_components
 from velado.llm.filters import key_filter, may_hold
 from velado.llm.near_duplicates import linked_sets, near_duplicates
 from velado.llm.repeats import remove_repeats
 from velado.llm.shards import pack_shards
 from velado.llm.similar_vectors import close_pairs, similar_vectors
 from velado.llm.token_counts import token_count
+from velado.operators.components import connected_components, local_components
 
 SCHEMA = "doc_id bigint, text string, id string, shard string, grp string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,6 +88,16 @@ def test_links_inside_a_group_connect_what_brute_force_connects():
     assert _roots(list(range(80)), found) == _roots(list(range(80)), pairs)
 
 
+def test_sets_with_a_common_passage_are_not_compared():
+    pick = np.random.default_rng(6)
+    passage = pick.integers(0, 2**63, 120).astype(np.uint64)
+    sets = [np.unique(np.concatenate([passage, pick.integers(0, 2**63, 100).astype(np.uint64)])) for _ in range(3_000)]
+    sets.append(np.unique(np.append(sets[5][:-1], np.uint64(1))))
+    begin = time.process_time()
+    assert linked_sets(sets, 80) == [(5, 3_000)]
+    assert time.process_time() - begin < 10  # comparing all with all takes minutes
+
+
 @pytest.mark.parametrize("task_links", [0, 1_000_000])
 def test_connected_components(spark, task_links):
     pick = random.Random(3)

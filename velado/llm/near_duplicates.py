@@ -12,7 +12,8 @@
 3. Inside a candidate group all links are decided on the full sets. First every
    set is compared with that of the group's smallest document. By the triangle
    inequality of the Jaccard distance only documents near or beyond the limit
-   still need each other; these are compared in tiles of bounded size.
+   still need each other; these are compared in tiles of bounded size, and there
+   only where they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -22,20 +23,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from velado.llm.components import connected_components
 from velado.llm.filters import key_filter, may_hold
 from velado.llm.staging import staged
 from velado.llm.words import Words, hashed_words, mix
+from velado.operators.components import connected_components
 
 #: Bands and bins per band. Two sets of similarity 0.8 share no band once in seven million pairs.
 BANDS, BAND_BINS = 30, 4
 BINS = BANDS * BAND_BINS
 #: Bytes of shingle hashes of one block of a tile.
 BLOCK_BYTES = 16 << 20
+#: A candidate group with more than one in so many of all members is spread over as many tasks.
+HOT_SHARE = 100
 
 _EMPTY = np.uint64(2**64 - 1)
 _VALUE_BITS = np.uint64((1 << 55) - 1)
@@ -125,16 +128,25 @@ def _shared(left: pd.Series, right: pd.Series) -> pd.Series:
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets whose similarity, over any chain, reaches ``percent``.
 
+    Each set is put in order of how few of the others hold its hashes. Two sets of
+    that similarity share one of their first, rarest hashes, so only sets that do
+    are compared: texts that have nothing but a common passage in common are not.
+
     Walks each component once: a set that was reached is compared only with
     those not reached yet, so the links form a tree for each component.
     """
     sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    marked = np.zeros(codes.max() + 1, dtype=bool)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    codes = np.argsort(np.argsort(counts, kind="stable"))[codes]
+    codes = codes[np.lexsort((codes, owner))]
+    heads = sizes + 1 + -percent * sizes // 100  # hashes that can be the first shared one
+    head = np.flatnonzero(np.arange(len(codes)) - starts[owner] < heads[owner])
+    head = head[np.argsort(codes[head], kind="stable")]
+    marked = np.zeros(len(counts), dtype=bool)
     waiting = np.ones(len(sets), dtype=bool)
-    open_codes, open_owner, reached = codes, owner, 0
+    open_codes, open_owner, reached = codes[head], owner[head], 0
     links = []
     for first in range(len(sets)):
         queue = [first] if waiting[first] else []
@@ -142,10 +154,18 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         while queue:
             at = queue.pop()
             own = codes[starts[at] : starts[at + 1]]
-            marked[own] = True
-            shared = np.bincount(open_owner[marked[open_codes]], minlength=len(sets))
-            marked[own] = False
-            near = np.flatnonzero(waiting & (100 * shared >= percent * (sizes + sizes[at] - shared)))
+            sides = (np.searchsorted(open_codes, own[: heads[at]], side).tolist() for side in ("left", "right"))
+            met = np.zeros(len(sets), dtype=bool)
+            for a, b in zip(*sides, strict=True):
+                met[open_owner[a:b]] = True
+            near = np.flatnonzero(met & waiting)
+            if len(near):
+                ends = np.cumsum(sizes[near])
+                place = np.arange(ends[-1]) + np.repeat(starts[near] - ends + sizes[near], sizes[near])
+                marked[own] = True
+                shared = np.add.reduceat(marked[codes[place]], ends - sizes[near], dtype=np.int64)
+                marked[own] = False
+                near = near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
             links += [(at, int(x)) for x in near]
             queue += near.tolist()
             waiting[near] = False
@@ -156,6 +176,13 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _join_groups(rows: DataFrame, facts: DataFrame, large: Column) -> DataFrame:
+    """Join each row with the facts of its group. Those of ``large`` groups are repeated, and the rows dealt out among them."""
+    own = F.when(large, F.pmod(F.xxhash64("id"), F.lit(HOT_SHARE)).cast("int")).otherwise(0)
+    parts = F.when(large, F.sequence(F.lit(0), F.lit(HOT_SHARE - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("part", own).join(facts.withColumn("part", F.explode(parts)), ["grp", "part"]).drop("part")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -190,6 +217,8 @@ def near_duplicates(
     groups = connected_components(rows.join(buckets, "bucket").select("a", F.col("first").alias("b")))
     members = groups.select(F.col("node").alias("id"), F.col("component").alias("grp"))
     members = staged(members.unionByName(members.select(F.col("grp").alias("id"), "grp").distinct()), "members")
+    sizes = members.groupBy("grp").count().where(F.col("count") > members.count() / HOT_SHARE)
+    large = F.col("grp").isin([row["grp"] for row in sizes.collect()])  # fewer than HOT_SHARE groups
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(members, F.col("id")))
     sets_of = texts.where("id is not null").mapInArrow(
         lambda batches: _set_batches(batches, shingle_words, wanted.value), "id bigint, shingles binary"
@@ -199,7 +228,7 @@ def near_duplicates(
     leaders = full.where("id = grp").select("grp", F.col("shingles").alias("lead"))
     total = size + (F.octet_length("lead") / 8).cast("bigint")
     compared = staged(
-        full.join(leaders, "grp")
+        _join_groups(full, leaders, large)
         .withColumn("shared", _shared("shingles", "lead"))
         .select("id", "grp", "shared", (total - F.col("shared")).alias("both"), F.octet_length("shingles").alias("bytes"))
         .withColumn("linked", F.expr(f"100 * shared >= {percent} * both"))
@@ -208,11 +237,11 @@ def near_duplicates(
     )
     reach = 1 - percent / 100 + 1e-9
     beyond = compared.where("not linked").groupBy("grp").agg((F.min("distance") - reach).alias("nearest"))
-    rest = compared.join(beyond, "grp").where("not linked or distance >= nearest")
+    rest = _join_groups(compared, beyond, large).where("not linked or distance >= nearest")
     blocks = rest.groupBy("grp").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"), F.count("*").alias("n"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tiles = (
-        rest.join(blocks.where("n > 1"), "grp")
+        _join_groups(rest, blocks.where("n > 1"), large)
         .select("id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .join(full, "id")
         .select("id", "grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "shingles")

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velado.llm.components import connected_components, local_components
 from velado.llm.staging import staged
+from velado.operators.components import connected_components, local_components
 
 #: Vectors of one block at most, on average; width of a block along the first component; coordinates added at a time.
 BLOCK_ROWS, BLOCK_WIDTH, STEP = 2_048, 0.25, 16
