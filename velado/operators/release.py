@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velado.sources.scratch import scratch_dir
@@ -46,3 +46,36 @@ def hold_back_small_groups(people: DataFrame, traits: Sequence[str], least: int)
     counts = groups.agg(total.alias("all"), F.coalesce(F.sum(F.when(large, F.col("group_size"))), F.lit(0)).alias("released")).first()
     released = join_same_values(people, groups.where(large), traits)
     return released, {"released": counts["released"], "held_back": counts["all"] - counts["released"]}
+
+
+def group_risks(people: DataFrame, traits: Sequence[str], least: int) -> DataFrame:
+    """How many people every combination of ``traits`` singles out; ``people`` has one row per person.
+
+    People who agree in all traits of a combination form a group; a missing trait
+    is a value of its own. One row per combination: ``traits`` (names joined by
+    ``+``), ``groups``, ``smallest_group``, ``unique_people`` (alone in their
+    group), ``risky_people`` (in groups of fewer than ``least``) and
+    ``risky_share``. People who agree in all traits are counted first, so that
+    only one row for each of these is dealt to the combinations."""
+    alike = people.groupBy(*traits).agg(F.count("*").alias("n"))
+    groups = alike.cube(*traits).agg(F.sum("n").alias("size"), F.grouping_id().alias("left_out"))
+
+    def people_in(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0))
+
+    own = [F.when(F.col("left_out").bitwiseAND(1 << n) == 0, F.lit(t)) for n, t in enumerate(reversed(traits))]
+    found = groups.groupBy("left_out").agg(
+        F.count("*").alias("groups"),
+        F.min("size").alias("smallest_group"),
+        people_in(F.col("size") == 1).alias("unique_people"),
+        people_in(F.col("size") < least).alias("risky_people"),
+        F.sum("size").alias("people"),
+    )
+    return found.where(F.col("left_out") < (1 << len(traits)) - 1).select(
+        F.concat_ws("+", *reversed(own)).alias("traits"),
+        "groups",
+        "smallest_group",
+        "unique_people",
+        "risky_people",
+        (F.col("risky_people") / F.col("people")).alias("risky_share"),
+    )
