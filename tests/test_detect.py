@@ -98,3 +98,32 @@ def test_dictionary_terms_match_folded_word_runs(spark):
         (2, "santiago", "LOCATION", 16, 24),
         (2, "ñuñoa", "LOCATION", 8, 13),
     ]
+
+
+def test_word_runs_leave_in_batches_of_limited_size():
+    import pyarrow as pa
+
+    from velado.operators.lexicon import word_runs
+
+    # Made-up texts: one of many words between short ones and one without words.
+    texts = ["Uno  DOS", " ".join(f"Ñ{i}" for i in range(500)), "", *["a B c"] * 200]
+    spans = [[m.span() for m in regex.finditer(r"\S+", t)] for t in texts]
+    words = pa.RecordBatch.from_pydict(
+        {
+            "id": pa.array(range(len(texts))),
+            "text": texts,
+            "starts": pa.array([[s for s, _ in found] for found in spans], pa.list_(pa.int32())),
+            "ends": pa.array([[e for _, e in found] for found in spans], pa.list_(pa.int32())),
+        }
+    )
+    got = []
+    for batch in word_runs(iter([words]), max_words=3, batch_runs=60):
+        runs = [(r["id"], *run.values()) for r in batch.to_pylist() for run in r["_runs"]]
+        assert len(runs) < 120
+        got += runs
+    assert sorted(got) == sorted(
+        (i, text[found[a][0] : found[b][1]].lower(), found[a][0], found[b][1])
+        for i, (text, found) in enumerate(zip(texts, spans))
+        for a in range(len(found))
+        for b in range(a, min(a + 3, len(found)))
+    )

@@ -8,17 +8,21 @@ offsets are code points in the original text. Language is ignored, so a term
 listed in two languages gives one finding per entity.
 
 Word spans come from a JVM regex. Case folding and NFC have no Spark built-in,
-so folding the words and building their runs is one short pass per text in an
-Arrow-batched UDF. The candidate runs are then joined to the lexicon on their
-key: the lexicon is broadcast after its size has been checked, and a lexicon
+so folding the words and building their runs is one short pass per text in Arrow
+batches. A text has several times its own size in runs, so they leave Python a
+limited number at a time. The candidate runs are then joined to the lexicon on
+their key: the lexicon is broadcast after its size has been checked, and a lexicon
 over the limit is joined by a shuffle.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,33 +45,52 @@ def fold_text(s: pd.Series) -> pd.Series:
 RUN_TYPE = T.ArrayType(
     T.StructType([T.StructField("key", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 )
-
-
-def word_runs_of(text: str, starts: list[int], ends: list[int], max_words: int) -> list[dict]:
-    """Every run of 1 to ``max_words`` consecutive words of ``text``, keyed by its
-    folded text (words and the gaps between them), with its code-point span."""
-    folded = [fold(text[s:e]) for s, e in zip(starts, ends)]
-    out = []
-    for i in range(len(folded)):
-        key = folded[i]
-        out.append({"key": key, "start": starts[i], "end": ends[i]})
-        for j in range(i + 1, min(i + max_words, len(folded))):
-            key = key + fold(text[ends[j - 1] : starts[j]]) + folded[j]
-            out.append({"key": key, "start": starts[i], "end": ends[j]})
-    return out
-
-
-@F.pandas_udf(RUN_TYPE)
-def word_runs(texts: pd.Series, starts: pd.Series, ends: pd.Series, max_words: pd.Series) -> pd.Series:
-    """Folding and run building are one short pass per text, so they run
-    together in Arrow batches rather than as interpreted lambdas per run."""
-    return pd.Series(
-        [
-            [] if t is None or s is None else word_runs_of(t, list(s), list(e), int(k))
-            for t, s, e, k in zip(texts, starts, ends, max_words)
-        ],
-        dtype=object,
-    )
+# Runs that a task holds at a time, whatever the number and length of its texts.
+BATCH_RUNS = 50_000
+
+
+def word_runs_of(text: str, starts: list[int], ends: list[int], max_words: int, first_words: int) -> Iterator[tuple[list, list, list]]:
+    """Runs of 1 to ``max_words`` consecutive words of ``text`` that begin in its
+    ``first_words`` first words, one length at a time: their folded texts (words
+    and the gaps between them) and the code points where they start and end."""
+    bounds = [at for word in zip(starts, ends) for at in word]
+    pieces = [fold(text[a:b]) for a, b in pairwise(bounds)]
+    folded = "".join(pieces)
+    at = [0, *accumulate(map(len, pieces))]
+    for more in range(min(max_words, len(starts))):
+        keys = [folded[a:b] for a, b in zip(at[: 2 * first_words : 2], at[2 * more + 1 :: 2])]
+        yield keys, starts[: len(keys)], ends[more : more + len(keys)]
+
+
+def _run_batch(batch: pa.RecordBatch, rows: list[int], offsets: list[int], runs: tuple[list, list, list]) -> pa.RecordBatch:
+    """The kept columns of ``rows`` of ``batch``, each row with its share of ``runs``."""
+    fields = [pa.array(values, kind) for values, kind in zip(runs, (pa.string(), pa.int32(), pa.int32()))]
+    found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "start", "end"]))
+    kept = [column.take(pa.array(rows, pa.int32())) for column in batch.columns[:-3]]
+    return pa.RecordBatch.from_arrays([*kept, found], [*batch.schema.names[:-3], "_runs"])
+
+
+def word_runs(batches: Iterator[pa.RecordBatch], max_words: int, batch_runs: int) -> Iterator[pa.RecordBatch]:
+    """Replace the last three columns (text, starts and ends of its words) by an
+    array of word runs. A text with many words gives several rows, each with the
+    runs that begin in one part of it, so that a batch has about ``batch_runs``."""
+    part = max(1, batch_runs // max_words)
+    for batch in batches:
+        texts, all_starts, all_ends = batch.columns[-3:]
+        rows, offsets, runs = [], [0], ([], [], [])
+        for row, text in enumerate(texts):
+            text, starts, ends = text.as_py(), all_starts[row].values.to_pylist(), all_ends[row].values.to_pylist()
+            for first in range(0, len(starts), part):
+                words = slice(first, first + part + max_words - 1)
+                for found in word_runs_of(text, starts[words], ends[words], max_words, part):
+                    for values, more in zip(runs, found):
+                        values += more
+                rows.append(row)
+                offsets.append(len(runs[0]))
+                if offsets[-1] >= batch_runs:
+                    yield _run_batch(batch, rows, offsets, runs)
+                    rows, offsets, runs = [], [0], ([], [], [])
+        yield _run_batch(batch, rows, offsets, runs)
 
 
 def prepare_lexicon(lexicon: DataFrame, term_col: str = "term", entity_col: str = "entity") -> DataFrame:
@@ -93,14 +116,13 @@ def find_terms(
     ``entity``, ``start`` and ``end``."""
     lex = prepare_lexicon(lexicon, term_col, entity_col)
     text = F.col(text_col)
-    words = df.where(text.isNotNull()).select(
+    spans = df.where(text.isNotNull()).select(
         *keep, text.alias("_text"), match_spans(text, Detector("WORD", WORD_PATTERN, 1.0)).alias("_words")
     )
-    runs = word_runs(
-        F.col("_text"),
-        F.transform("_words", lambda w: w["start"]),
-        F.transform("_words", lambda w: w["end"]),
-        F.lit(max_words),
+    words = spans.select(*keep, "_text", F.col("_words.start").alias("_starts"), F.col("_words.end").alias("_ends"))
+    runs = words.mapInArrow(
+        lambda batches: word_runs(batches, max_words, BATCH_RUNS),
+        T.StructType([*words.schema.fields[:-3], T.StructField("_runs", RUN_TYPE)]),
     )
-    cand = words.select(*keep, F.inline(runs))
+    cand = runs.select(*keep, F.inline("_runs"))
     return cand.join(lex, "key").select(*keep, F.col("key").alias("term"), "entity", "start", "end")
