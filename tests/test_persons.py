@@ -10,8 +10,10 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from velado.operators import erasure
 from velado.operators.erasure import erase_persons
 from velado.operators.persons import same_person
 from velado.operators.release import group_risks
@@ -138,10 +140,38 @@ def test_erase_subjects(spark, data_root, folder, monkeypatch):
 
 def test_erasure_of_texts(spark):
     # Made up for the test: persons "1" and an address that holds a RUT.
-    rows = [("1", "x"), ("2", "12.345.678-5, 12345678-5@a.cl A@b.cl"), ("3", "12345678-5"), (None, None), ("4", "c@d.cl"), ("5", "")]
+    rows = [("1", "x"), ("2", "12.345.678-5, 12345678-5@a.cl A@b.cl"), ("3", "12345678-5"), (None, None), ("4", "c@d.cl"), ("5", ""), ("6", "12345678-5@a.cl")]
     df = spark.createDataFrame(rows, "person string, text string")
     keys = spark.createDataFrame([("1",)], "key string")
     gone = spark.createDataFrame([("123456785",), ("a@b.cl",)], "identifier string")
     left, changed = erase_persons(df, F.col("person"), keys, gone, text_columns=["text"], replacement="#")
     assert changed == 2 and left.columns == df.columns
-    assert set(map(tuple, left.collect())) == {("2", "#, 12345678-5@a.cl #"), ("3", "#"), (None, None), ("4", "c@d.cl"), ("5", "")}
+    assert set(map(tuple, left.collect())) == {("2", "#, 12345678-5@a.cl #"), ("3", "#"), (None, None), ("4", "c@d.cl"), ("5", ""), ("6", "12345678-5@a.cl")}
+
+
+def test_erasure_sets_aside_only_rows_with_identifiers(spark, tmp_path, monkeypatch):
+    # Made up for the test.
+    rows = [("1", "a@b.cl"), ("1", None), ("2", "to a@b.cl"), ("2", "to a@b.cl"), ("2", "c@d.cl"), (None, "none"), ("3", None), ("3", "@ 12")]
+    df = spark.createDataFrame(rows, "person string, text string")
+    keys = spark.createDataFrame([("1",), ("1",), (None,)], "key string")
+    gone = spark.createDataFrame([("a@b.cl",)], "identifier string")
+    aside, written = {}, erasure.written
+    monkeypatch.setattr(erasure, "written", lambda rows, name: aside.setdefault(name, written(rows, name)))
+
+    counts = Observation()
+    left, changed = erase_persons(df, F.col("person"), keys, gone, text_columns=["text"], replacement="#", counts=counts)
+    left.write.parquet(str(tmp_path / "left"))
+    expected = [("2", "to #"), ("2", "to #"), ("2", "c@d.cl"), (None, "none"), ("3", None), ("3", "@ 12")]
+    assert Counter(map(tuple, spark.read.parquet(str(tmp_path / "left")).collect())) == Counter(expected)
+    assert (changed, counts.get) == (2, {"kept": 6, "removed": 2})
+    assert sorted(r.text for r in aside["erasure-rows"].collect()) == ["c@d.cl", "to a@b.cl", "to a@b.cl"]
+
+
+@pytest.mark.parametrize("columns", [[], ["text"]])
+def test_erasure_of_nothing(spark, tmp_path, columns):
+    df, keys = spark.createDataFrame([("1", "x")], "person string, text string"), spark.createDataFrame([], "key string")
+    for n, rows in enumerate([df, df.limit(0)]):
+        counts = Observation()
+        left, changed = erase_persons(rows, F.col("person"), keys, keys.toDF("identifier"), text_columns=columns, counts=counts)
+        left.write.parquet(str(tmp_path / str(n)))
+        assert (changed, counts.get) == (0, {"kept": 1 - n, "removed": 0})
