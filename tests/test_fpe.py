@@ -49,6 +49,20 @@ def test_ff1_round_trip_and_domain(spark):
         assert r["p"] == v
 
 
+@pytest.mark.parametrize("alphabet", [fpe.DIGITS, fpe.RUT_ALPHABET])
+def test_ff1_encrypts_every_length_with_one_aes_call_a_round(spark, alphabet):
+    values = [alphabet[end] * n for n in range(5, 38) for end in (0, -1)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    sealed = df.select("v", ff1_encrypt(F.col("v"), KEY, b"crm", alphabet).alias("c"))
+    assert sealed._jdf.queryExecution().optimizedPlan().toString().count("aesEncrypt") == 1
+    rows = sealed.select("v", "c", ff1_decrypt(F.col("c"), KEY, b"crm", alphabet).alias("p")).collect()
+    for v, c, p in rows:
+        if 6 <= len(v) <= 36:
+            assert p == v and c != v and len(c) == len(v) and set(c) <= set(alphabet)
+        else:
+            assert c is None and p is None
+
+
 def test_ff3_round_trip_and_tweak_separation(spark):
     halves_a, halves_b = ff3_tweak("bank"), ff3_tweak("survey")
     df = spark.createDataFrame([(v,) for v in VALUES], "v string")

protected_export: one AES call per encryption round

Symptom: re-issuing 183,591 encrypted account numbers took 10,557 CPU seconds for each GB of input, nearly all in one projection.
Evidence: the plan called AES three times in each of the ten FF1 rounds, and lengths, padding and the text of both halves were worked out again at every use.
Fix: what all rounds share is computed once per value, the halves pass from round to round as numbers, and the AES result is bound before it is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1628 -> 454 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 144 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8297 -> 1927 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 429 -> 100 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1508 -> 456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 132 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,9 +61,15 @@ def _hex_mod(hex_str: Column, words: int, modulus: Column) -> Column:
     return acc
 
 
-def _digits_hex(digits: Column, nbytes: Column) -> Column:
-    """Hex of the number written by ``digits`` (up to 18), as ``nbytes`` bytes."""
-    return F.lpad(F.hex(digits.cast("bigint")), nbytes * 2, "0")
+def _hex_number(hex_str: Column) -> Column:
+    """The number written as 24 hex digits."""
+    high, low = (F.conv(part, 16, 10).cast("decimal(20,0)") for part in (F.substring(hex_str, 1, 8), F.substring(hex_str, 9, 16)))
+    return high.cast("decimal(10,0)") * F.lit(str(2**64)).cast("decimal(20,0)") + low
+
+
+def _digits_hex(number: Column, nbytes: Column) -> Column:
+    """Hex of a ``bigint``, as ``nbytes`` bytes."""
+    return F.lpad(F.hex(number), nbytes * 2, "0")
 
 
 def _byte_hex(n: Column | int, nbytes: int) -> Column:
@@ -94,60 +100,69 @@ def _power(radix: int, m: Column) -> Column:
 
 
 def _number(numerals: Column, radix: int) -> Column:
-    return (numerals if radix == 10 else F.conv(numerals, radix, 10)).cast("decimal(20,0)")
+    return (numerals if radix == 10 else F.conv(numerals, radix, 10)).cast("bigint")
 
 
 def _numerals(number: Column, radix: int, m: Column) -> Column:
-    return _str_m(number, m) if radix == 10 else F.lpad(F.conv(number.cast("bigint").cast("string"), 10, radix), m, "0")
+    text = number.cast("string")
+    return F.lpad(text if radix == 10 else F.conv(text, 10, radix), m, "0")
 
 
 def _ff1(col: Column, key: bytes, tweak: bytes, decrypt: bool, alphabet: str) -> Column:
+    """The rounds pass on the halves as numbers. What is the same in all rounds is worked out once per value, see :func:`bind`."""
     radix, (low, high) = len(alphabet), ff1_lengths(alphabet)
-    own = F.translate(col, alphabet, _NUMERALS[:radix])
     inside = F.length(col).between(low, high) & (F.length(F.translate(col, alphabet, "")) == 0)
     n = F.length(col)
     u = F.floor(n / 2).cast("int")
     v = n - u
     b = F.ceil(F.ceil(v * F.lit(math.log2(radix))) / 8).cast("int")
-    d = (4 * F.ceil(b / 4) + 4).cast("int")
-    t = len(tweak)
-    p_hex = F.concat(
+    pad = F.pmod(F.lit(-len(tweak) - 1) - b, F.lit(16))
+    head = F.concat(
         F.lit(f"010201{radix:06X}{FF1_ROUNDS:02X}"),
         _byte_hex(F.pmod(u, F.lit(256)), 1),
         _byte_hex(n, 4),
-        F.lit(f"{t:08X}"),
+        F.lit(f"{len(tweak):08X}{tweak.hex().upper()}"),
+        F.repeat(F.lit("00"), pad),
+    )
+    same = F.struct(
+        F.translate(col, alphabet, _NUMERALS[:radix]).alias("text"),
+        u.alias("u"),
+        v.alias("v"),
+        _power(radix, u).alias("even_modulus"),
+        _power(radix, v).alias("odd_modulus"),
+        head.alias("head"),
+        b.alias("bytes"),
+        (F.lit(16 + len(tweak) + 1) + pad + b).alias("length"),
+        (8 * F.ceil(b / 4) + 8).cast("int").alias("hex_digits"),
     )
-    pad = F.pmod(F.lit(-t - 1) - b, F.lit(16))
-    t_hex = F.lit(tweak.hex().upper())
-    key_lit = F.lit(key)
-    iv = F.lit(_ZERO_IV)
-
-    def prf_mod(i: Column, half: Column, m: Column) -> Column:
-        q_hex = F.concat(t_hex, F.repeat(F.lit("00"), pad), _byte_hex(i, 1), _digits_hex(_number(half, radix), b))
-        msg = F.unhex(F.concat(p_hex, q_hex))
-        r = F.substring(F.aes_encrypt(msg, key_lit, F.lit("CBC"), F.lit("PKCS"), iv), F.length(msg) + 1, 16)
-        s_hex = F.lpad(F.substring(F.hex(r), 1, d * 2), 24, "0")
-        return _hex_mod(s_hex, 3, _power(radix, m))
-
-    start = F.struct(F.substring(own, 1, u).alias("a"), F.substring(own, u + 1, n).alias("b"))
-    if not decrypt:
-
-        def step(acc, i):
-            m = F.when(F.pmod(i, F.lit(2)) == 0, u).otherwise(v)
-            c = F.pmod(_number(acc["a"], radix) + prf_mod(i, acc["b"], m), _power(radix, m))
-            return F.struct(acc["b"].alias("a"), _numerals(c, radix, m).alias("b"))
-
-        rounds = F.sequence(F.lit(0), F.lit(FF1_ROUNDS - 1))
-    else:
 
-        def step(acc, i):
-            m = F.when(F.pmod(i, F.lit(2)) == 0, u).otherwise(v)
-            c = F.pmod(_number(acc["b"], radix) - prf_mod(i, acc["a"], m), _power(radix, m))
-            return F.struct(_numerals(c, radix, m).alias("a"), acc["a"].alias("b"))
+    def rounds(of: Column) -> Column:
+        def prf(i: Column, half: Column) -> Column:
+            """Up to 12 bytes as a number."""
+            msg = F.unhex(F.concat(of["head"], _byte_hex(i, 1), _digits_hex(half, of["bytes"])))
+            sealed = F.aes_encrypt(msg, F.lit(key), F.lit("CBC"), F.lit("PKCS"), F.lit(_ZERO_IV))
+            last = F.hex(F.substring(sealed, of["length"] + 1, F.lit(16)))
+            return bind(F.lpad(F.substring(last, F.lit(1), of["hex_digits"]), 24, "0"), _hex_number)
+
+        def step(acc: Column, i: Column) -> Column:
+            modulus = F.when(i % 2 == 0, of["even_modulus"]).otherwise(of["odd_modulus"])
+            if decrypt:
+                return F.struct(F.pmod(acc["b"] - prf(i, acc["a"]), modulus).cast("bigint").alias("a"), acc["a"].alias("b"))
+            return F.struct(acc["b"].alias("a"), F.pmod(acc["a"] + prf(i, acc["b"]), modulus).cast("bigint").alias("b"))
+
+        order = range(FF1_ROUNDS)[::-1] if decrypt else range(FF1_ROUNDS)
+        halves = F.struct(
+            _number(F.substring(of["text"], F.lit(1), of["u"]), radix).alias("a"),
+            _number(F.substring(of["text"], of["u"] + 1, of["v"]), radix).alias("b"),
+        )
+        return F.aggregate(
+            F.array(*map(F.lit, order)),
+            halves,
+            step,
+            lambda acc: F.concat(_numerals(acc["a"], radix, of["u"]), _numerals(acc["b"], radix, of["v"])),
+        )
 
-        rounds = F.sequence(F.lit(FF1_ROUNDS - 1), F.lit(0), F.lit(-1))
-    out = F.aggregate(rounds, start, step, lambda acc: F.concat(acc["a"], acc["b"]))
-    return F.when(inside, F.translate(out, _NUMERALS[:radix], alphabet))
+    return F.when(inside, F.translate(bind(same, rounds), _NUMERALS[:radix], alphabet))
 
 
 def ff1_encrypt(col: Column, key: bytes, tweak: bytes = b"", alphabet: str = DIGITS) -> Column:
