@@ -115,6 +115,26 @@ def test_ruts_keep_their_separators_and_decrypt(spark):
     assert rows[0].c.replace(".", "").replace("-", "") == rows[1].c
 
 
+# Made-up numbers on both sides of the length from which halves need decimals, and separators in odd places.
+SEALED_RUTS = {
+    "KKKKKKKKKKKKKKKK": "7K025K4888227020",
+    "KKKKKKKKKKKKKKKKK": "09804292KK0K13992",
+    "111111111111111111": "843445690253663159",
+    "1111111111111111111": "2706312606529468026",
+    "--1.2 345.678-k  ": "--8.3 896.775-4  ",
+    "-123456": "-K59891",
+    "123456-": "K59891-",
+}
+
+
+def test_ciphertexts_stay_the_same(spark):
+    df = spark.createDataFrame([(v,) for v in SEALED_RUTS], "v string")
+    sealed = df.select("v", fpe.encrypt_rut(F.col("v"), KEY, b"crm").alias("c"))
+    assert {r.v: r.c for r in sealed.collect()} == SEALED_RUTS
+    # Separators go back one by one, without a look at every character.
+    assert "array_join" not in sealed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_customers_keep_their_rows_and_ruts_can_be_recovered(spark, data_root):
     for scale in ("sf0.001", "odd"):
         source = spark.read.parquet(str(data_root / scale / "account_holders.parquet"))

anonymize_reversible_policy: short halves without decimals, separators put back one by one

Symptom: encrypting national ID numbers took most of the job's 2,248 CPU seconds for each GB of input.
Evidence: each round divided decimals of up to 29 digits although the halves of an ID number fit in 31 bits, and the separators were put back by a look at every character.
Fix: halves of up to 2^31 values are mixed as whole numbers, what depends only on the round is a constant, and only the separators are put back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1525 -> 394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 136 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8046 -> 1642 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 403 -> 75 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1401 -> 415 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 119 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,8 +3,8 @@
 FF1 over any alphabet and FF3-1 over digits, written as Spark expressions: the Feistel rounds
 are an ``aggregate`` over the round numbers carrying ``struct(A, B)``, AES is
 Spark's ``aes_encrypt`` (CBC with a zero IV for FF1's CBC-MAC, ECB for FF3-1's
-single block), and the big-number arithmetic is decimal arithmetic on 32-bit
-words, reduced modulo ``10^m`` after each word so it never exceeds 38 digits.
+single block), and the big-number arithmetic is decimal arithmetic that never
+exceeds 38 digits. FF1 halves of up to ``2^31`` values need whole numbers only.
 Everything runs inside the JVM, so a column of any size encrypts on the
 executors without Python workers.
 
@@ -67,6 +67,12 @@ def _hex_number(hex_str: Column) -> Column:
     return high.cast("decimal(10,0)") * F.lit(str(2**64)).cast("decimal(20,0)") + low
 
 
+def _short_hex_mod(hex_str: Column, modulus: Column) -> Column:
+    """The number written as 16 hex digits, modulo at most ``2^31``, so that no step exceeds a ``bigint``."""
+    high, low = (F.conv(F.substring(hex_str, at, 8), 16, 10).cast("bigint") for at in (1, 9))
+    return ((high % modulus) * F.lit(2**32) + low) % modulus
+
+
 def _digits_hex(number: Column, nbytes: Column) -> Column:
     """Hex of a ``bigint``, as ``nbytes`` bytes."""
     return F.lpad(F.hex(number), nbytes * 2, "0")
@@ -128,8 +134,8 @@ def _ff1(col: Column, key: bytes, tweak: bytes, decrypt: bool, alphabet: str) ->
         F.translate(col, alphabet, _NUMERALS[:radix]).alias("text"),
         u.alias("u"),
         v.alias("v"),
-        _power(radix, u).alias("even_modulus"),
-        _power(radix, v).alias("odd_modulus"),
+        _power(radix, u).cast("bigint").alias("even_modulus"),
+        _power(radix, v).cast("bigint").alias("odd_modulus"),
         head.alias("head"),
         b.alias("bytes"),
         (F.lit(16 + len(tweak) + 1) + pad + b).alias("length"),
@@ -137,26 +143,34 @@ def _ff1(col: Column, key: bytes, tweak: bytes, decrypt: bool, alphabet: str) ->
     )
 
     def rounds(of: Column) -> Column:
-        def prf(i: Column, half: Column) -> Column:
-            """Up to 12 bytes as a number."""
-            msg = F.unhex(F.concat(of["head"], _byte_hex(i, 1), _digits_hex(half, of["bytes"])))
+        def drawn(turn: Column, half: Column) -> Column:
+            """Hex of the 16 bytes that a round draws, of which 8 or 12 count."""
+            msg = F.unhex(F.concat(of["head"], turn["hex"], _digits_hex(half, of["bytes"])))
             sealed = F.aes_encrypt(msg, F.lit(key), F.lit("CBC"), F.lit("PKCS"), F.lit(_ZERO_IV))
-            last = F.hex(F.substring(sealed, of["length"] + 1, F.lit(16)))
-            return bind(F.lpad(F.substring(last, F.lit(1), of["hex_digits"]), 24, "0"), _hex_number)
-
-        def step(acc: Column, i: Column) -> Column:
-            modulus = F.when(i % 2 == 0, of["even_modulus"]).otherwise(of["odd_modulus"])
-            if decrypt:
-                return F.struct(F.pmod(acc["b"] - prf(i, acc["a"]), modulus).cast("bigint").alias("a"), acc["a"].alias("b"))
-            return F.struct(acc["b"].alias("a"), F.pmod(acc["a"] + prf(i, acc["b"]), modulus).cast("bigint").alias("b"))
+            return F.hex(F.substring(sealed, of["length"] + 1, F.lit(16)))
+
+        def mixed(half: Column, hex_str: Column, modulus: Column) -> Column:
+            """Halves of up to 2^31 values draw 8 bytes and do without decimals, which are slower."""
+            short = _short_hex_mod(hex_str, modulus)
+            long = _hex_number(F.lpad(F.substring(hex_str, F.lit(1), of["hex_digits"]), 24, "0"))
+            short, long = (F.pmod(half - y if decrypt else half + y, modulus).cast("bigint") for y in (short, long))
+            return F.when(of["odd_modulus"] <= 2**31, short).otherwise(long)
+
+        def step(acc: Column, turn: Column) -> Column:
+            modulus = F.when(turn["even"], of["even_modulus"]).otherwise(of["odd_modulus"])
+            kept, changed = (acc["a"], acc["b"]) if decrypt else (acc["b"], acc["a"])
+            both = F.struct(drawn(turn, kept).alias("hex"), modulus.alias("modulus"))
+            new = bind(both, lambda x: mixed(changed, x["hex"], x["modulus"]))
+            return F.struct(new.alias("a"), kept.alias("b")) if decrypt else F.struct(kept.alias("a"), new.alias("b"))
 
         order = range(FF1_ROUNDS)[::-1] if decrypt else range(FF1_ROUNDS)
+        turns = F.array(*(F.struct(F.lit(f"{i:02X}").alias("hex"), F.lit(i % 2 == 0).alias("even")) for i in order))
         halves = F.struct(
             _number(F.substring(of["text"], F.lit(1), of["u"]), radix).alias("a"),
             _number(F.substring(of["text"], of["u"] + 1, of["v"]), radix).alias("b"),
         )
         return F.aggregate(
-            F.array(*map(F.lit, order)),
+            turns,
             halves,
             step,
             lambda acc: F.concat(_numerals(acc["a"], radix, of["u"]), _numerals(acc["b"], radix, of["v"])),
@@ -180,13 +194,16 @@ def _ff1_rut(col: Column, key: bytes, tweak: bytes, decrypt: bool) -> Column:
     done = _ff1(plain, key, tweak, decrypt, RUT_ALPHABET)
 
     def filled(cipher: Column) -> Column:
-        places = F.transform(
-            F.split(col, ""),
-            lambda c, i: F.when(c.isin(" ", ".", "-"), c).otherwise(
-                F.substring(cipher, F.length(F.translate(F.substring(col, F.lit(1), i + 1), " .-", "")), F.lit(1))
-            ),
-        )
-        return F.when(cipher.isNotNull(), F.array_join(places, ""))
+        """``cipher`` with the separators of ``col`` put back one after the other, each at its place."""
+
+        def put(acc: Column, piece: Column) -> Column:
+            at = acc["at"] + F.length(piece)
+            before, after = F.substring(acc["text"], F.lit(1), at), F.substring(acc["text"], at + 1, F.length(col))
+            text = F.concat(before, F.substring(col, at + 1, F.lit(1)), after)
+            return F.struct(text.alias("text"), (at + 1).alias("at"))
+
+        start = F.struct(cipher.alias("text"), F.lit(0).alias("at"))
+        return F.when(cipher.isNotNull(), F.aggregate(F.split(col, "[ .-]", -1), start, put, lambda acc: acc["text"]))
 
     return F.when(col == "", col).otherwise(bind(done, filled))
 
